@@ -23,7 +23,11 @@ from pricetrail.operators.common import broadcast_if_small, neg_micros
 from pricetrail.session import BROADCAST_MAX_ROWS
 from pricetrail.sources.history_store import history_columns
 
-MERGE_ORDER = F.struct(F.col("merge_at"), F.col("execution_id"))
+
+def merge_order() -> F.Column:
+    """Position in merge order: merge time, then execution_id."""
+    return F.struct(F.col("merge_at"), F.col("execution_id"))
+
 
 # Columns compared, in stored order, to break ties between rows of one key and time.
 TIE_COLUMNS = [
@@ -95,7 +99,7 @@ def merge_counts(rows: DataFrame, history: DataFrame) -> DataFrame:
     per_key = rows.groupBy("execution_id", "merge_at", "dedupe_key").agg(
         F.count(F.lit(1)).alias("_n")
     )
-    first = F.min(MERGE_ORDER).over(Window.partitionBy("dedupe_key"))
+    first = F.min(merge_order()).over(Window.partitionBy("dedupe_key"))
     keyed = per_key.withColumn("_first", first)
     found = history_keys_among(history, per_key.select("dedupe_key").distinct()).withColumn(
         "_hit", F.lit(True)
@@ -103,8 +107,8 @@ def merge_counts(rows: DataFrame, history: DataFrame) -> DataFrame:
     flagged = keyed.join(broadcast_if_small(found), "dedupe_key", "left").withColumn(
         "_hit", F.coalesce("_hit", F.lit(False))
     )
-    dup = F.col("_hit") | (MERGE_ORDER > F.col("_first"))
-    written = ~F.col("_hit") & (MERGE_ORDER == F.col("_first"))
+    dup = F.col("_hit") | (merge_order() > F.col("_first"))
+    written = ~F.col("_hit") & (merge_order() == F.col("_first"))
     return flagged.groupBy("execution_id").agg(
         F.sum("_n").cast("bigint").alias("batch_rows"),
         F.coalesce(F.sum(F.when(dup, F.col("_n"))), F.lit(0)).cast("bigint").alias("duplicates"),
@@ -121,8 +125,8 @@ def key_contributions(batches: DataFrame) -> DataFrame:
     first_row = F.struct(*[F.col(c) for c in schemas.OFFER_COLUMNS], F.col("merge_at"))
     last_row = F.struct(F.col("promotion_type"), F.col("merge_at"))
     return batches.groupBy("dedupe_key").agg(
-        F.min_by(first_row, MERGE_ORDER).alias("_first"),
-        F.max_by(last_row, MERGE_ORDER).alias("_last"),
+        F.min_by(first_row, merge_order()).alias("_first"),
+        F.max_by(last_row, merge_order()).alias("_last"),
     )
 
 
