@@ -19,6 +19,7 @@ from pricetrail.operators.common import broadcast_if_small
 from pricetrail.site import DEFAULT_SELECTORS, CardSelectors
 
 CARD_KEY = ["capture_id", "card_pos"]
+PARSE_SPLITS_PER_CORE = 4
 
 
 def fetched_pages(pages: DataFrame) -> DataFrame:
@@ -26,6 +27,20 @@ def fetched_pages(pages: DataFrame) -> DataFrame:
     return pages.where((F.col("status_code") == 200) & F.col("html").isNotNull())
 
 
+def spread_for_parsing(pages: DataFrame) -> DataFrame:
+    """Give the CPU-heavy card splitter at least one task per core.
+
+    A large capture table is read in many splits and is left as it is; a scan
+    with fewer splits than the cluster has cores (a few small files) is spread
+    by capture_id first, so the parse never runs in a handful of tasks.
+    """
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        # Pages differ a lot in size; several splits per core even out the tasks.
+        return pages.repartition(cores * PARSE_SPLITS_PER_CORE, "capture_id")
+    return pages
+
+
 def extract_cards(
     pages: DataFrame, selectors: CardSelectors = DEFAULT_SELECTORS, dedupe: bool = True
 ) -> DataFrame:
@@ -35,8 +50,10 @@ def extract_cards(
     twice give the same cards; `dedupe` keeps one row per (capture_id, card_pos)
     without ever shuffling the HTML.
     """
-    src = fetched_pages(pages).select(
-        "capture_id", "execution_id", "source", "source_idx", "page", "collected_at", "html"
+    src = spread_for_parsing(
+        fetched_pages(pages).select(
+            "capture_id", "execution_id", "source", "source_idx", "page", "collected_at", "html"
+        )
     )
     cards = src.mapInArrow(partial(cards_from_batches, sel=selectors), schemas.CARDS)
     if dedupe:
@@ -154,7 +171,7 @@ def build_offers(
     valid = keep_valid_cards(cards).withColumn("marketplace", F.lit(marketplace)).withColumn(
         "currency", F.lit(currency)
     )
-    with_cat = valid.join(broadcast_if_small(source_categories), "source", "left")
+    with_cat = valid.join(source_categories, "source", "left")
     offers = add_dedupe_keys(compute_discounts(with_cat), marketplace)
     return offers.where(offer_contract_ok()).select(OFFER_OUTPUT)
 

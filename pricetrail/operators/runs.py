@@ -215,7 +215,8 @@ def cut_pagination(facts: DataFrame, offers: DataFrame) -> DataFrame:
 
 
 def offers_on_visited(offers: DataFrame, visited: DataFrame) -> DataFrame:
-    return offers.join(broadcast_if_small(visited.select("capture_id")), "capture_id", "left_semi")
+    """Offers of visited pages; adaptive execution broadcasts the page list when it is small."""
+    return offers.join(visited.select("capture_id"), "capture_id", "left_semi")
 
 
 def dedupe_within_run(offers: DataFrame, visited: DataFrame) -> DataFrame:

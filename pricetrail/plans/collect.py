@@ -15,8 +15,9 @@ are removed from the small card and fact rows instead.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail import schemas, site
@@ -24,6 +25,7 @@ from pricetrail.operators import cards as K
 from pricetrail.operators import merge as M
 from pricetrail.operators import runs as R
 from pricetrail.operators.common import broadcast_if_small
+from pricetrail.session import new_output_path
 from pricetrail.site import DEFAULT_SELECTORS, CardSelectors
 
 CARD_ORDER = ["source_idx", "page", "card_pos"]
@@ -35,6 +37,18 @@ def feed_sources(captures: DataFrame, requests: DataFrame) -> DataFrame:
     return captures.select("source").unionByName(listed)
 
 
+def _materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table to the shared folder and read it back.
+
+    The HTML is parsed once; every later stage, size check and retry reads the
+    small written table instead of re-running the parse, and a lost executor
+    cannot force a re-parse either.
+    """
+    path = new_output_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 class Collection:
     """All stages of the collection job over a set of captured runs, built once and reused."""
 
@@ -45,24 +59,38 @@ class Collection:
         categories: DataFrame,
         selectors: CardSelectors = DEFAULT_SELECTORS,
         markers=site.WALL_MARKERS,
-        persist: bool = True,
+        materialize: bool = True,
     ):
         self.captures = captures
         self.requests = requests
         self.settings = R.resolve_run_settings(requests, captures)
         self.requested = R.requested_captures(captures, self.settings)
-        self.facts = R.page_facts(self.requested, markers)
         self.cards = K.extract_cards(self.requested, selectors)
         self.source_categories = K.resolve_categories(feed_sources(captures, requests), categories)
+        facts = R.page_facts(self.requested, markers)
         offers = K.build_offers(self.cards, self.source_categories)
-        if persist:
-            offers = offers.persist(StorageLevel.MEMORY_AND_DISK)
+        if materialize:
+            spark = captures.sparkSession
+            facts = _materialize(spark, facts, "page_facts")
+            offers = _materialize(spark, offers, "offers")
+        self.facts = facts
         self.offers = offers
-        self.visited = R.cut_pagination(self.facts, self.offers)
-        kept = R.dedupe_within_run(self.offers, self.visited)
-        self.kept = kept
-        self.promotions = R.keep_real_promotions(kept)
-        self.walls = R.flag_walled_pages(self.visited, self.facts, self.offers)
+
+    @cached_property
+    def visited(self) -> DataFrame:
+        return R.cut_pagination(self.facts, self.offers)
+
+    @cached_property
+    def kept(self) -> DataFrame:
+        return R.dedupe_within_run(self.offers, self.visited)
+
+    @cached_property
+    def promotions(self) -> DataFrame:
+        return R.keep_real_promotions(self.kept)
+
+    @cached_property
+    def walls(self) -> DataFrame:
+        return R.flag_walled_pages(self.visited, self.facts, self.offers)
 
     def scanned(self) -> DataFrame:
         return R.scan_pages(self.captures, self.settings)

@@ -33,8 +33,8 @@ def _tables(spark: SparkSession, tables_dir: str) -> Tables:
     return Tables(spark, tables_dir)
 
 
-def _collection(t: Tables, persist: bool = True) -> Collection:
-    return Collection(t.captures(), t.requests(), t.categories(), persist=persist)
+def _collection(t: Tables, materialize: bool = True) -> Collection:
+    return Collection(t.captures(), t.requests(), t.categories(), materialize=materialize)
 
 
 # ---- runs and pages -------------------------------------------------------
@@ -71,12 +71,12 @@ def resolve_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    c = _collection(_tables(spark, tables_dir), persist=False)
+    c = _collection(_tables(spark, tables_dir), materialize=False)
     return c.cards.select(schemas.CARDS.fieldNames())
 
 
 def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    c = _collection(_tables(spark, tables_dir), persist=False)
+    c = _collection(_tables(spark, tables_dir), materialize=False)
     return K.parsed_cards(c.cards)
 
 
@@ -97,12 +97,12 @@ def label_promotion_types(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_valid_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    c = _collection(_tables(spark, tables_dir), persist=False)
+    c = _collection(_tables(spark, tables_dir), materialize=False)
     return K.keep_valid_cards(c.cards).select(*CARD_KEY_COLUMNS, "execution_id", "source_idx", "page")
 
 
 def _valid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    c = _collection(_tables(spark, tables_dir), persist=False)
+    c = _collection(_tables(spark, tables_dir), materialize=False)
     return K.keep_valid_cards(c.cards)
 
 
@@ -115,7 +115,7 @@ def add_dedupe_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    c = _collection(_tables(spark, tables_dir), persist=False)
+    c = _collection(_tables(spark, tables_dir), materialize=False)
     return c.offers
 
 
