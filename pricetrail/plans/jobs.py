@@ -389,3 +389,10 @@ def approx_validate_recent(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_top_sellers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.approx_top_sellers(P.current_promotions(_history(spark, tables_dir)))
+
+
+def infer_product_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pricetrail.operators.categorize import infer_product_category as infer
+
+    t = _tables(spark, tables_dir)
+    return infer(t.history(), t.categories())
