@@ -1,18 +1,22 @@
 """Split a feed page into product cards and read each card's raw text fields.
 
 Pages are not well-formed XML, so Spark's xpath functions cannot read them. This
-module builds a light element tree with the standard library's `html.parser`,
-following the HTML5 tree rules that matter for feed pages: void elements never
-hold children, an unclosed element ends with its parent, some start tags close
-an open sibling (`p`, `li`, `a`, ...), and comments, scripts and styles hold no
-elements. It is a small per-page helper called from `mapInArrow`; it selects by
-tag and whole class token only.
+module builds a light element tree following the HTML5 rules that matter for
+feed pages: tag and attribute names are case-insensitive, entities are decoded,
+void elements never hold children, a self-closing slash on other elements is
+ignored, an unclosed element ends with its parent, some start tags close an
+open sibling (`p`, `li`, `a`, ...), and comments, scripts and styles hold no
+elements. Tokens are found with one compiled regular expression, which keeps
+the per-page cost low. It is a small per-page helper called from
+`mapInArrow`; it selects by tag and whole class token only.
 """
 
 from __future__ import annotations
 
+import gc
+import re
 from collections.abc import Iterator
-from html.parser import HTMLParser
+from html import unescape
 
 import pyarrow as pa
 
@@ -47,17 +51,27 @@ CLOSES_SIBLING = {
 SCOPE_TAGS = frozenset("ul ol table html body td th div".split())
 
 
+_CLASS_ATTR = re.compile(r"""(?:^|\s)class\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+
+
 class Element:
-    __slots__ = ("tag", "attrs", "classes", "children", "parent")
+    __slots__ = ("tag", "_raw", "_attrs", "classes", "children", "parent")
 
-    def __init__(self, tag: str, attrs: dict[str, str | None], parent: Element | None):
+    def __init__(self, tag: str, raw: str, parent: Element | None):
         self.tag = tag
-        self.attrs = attrs
-        cls = attrs.get("class") or ""
-        self.classes = frozenset(cls.split())
+        self._raw = raw
+        self._attrs: dict[str, str | None] | None = None
+        self.classes = _class_tokens(raw)
         self.children: list[Element | str] = []
         self.parent = parent
 
+    @property
+    def attrs(self) -> dict[str, str | None]:
+        """Attributes, parsed on first use (most elements are only tested for their class)."""
+        if self._attrs is None:
+            self._attrs = _attributes(self._raw) if self._raw else {}
+        return self._attrs
+
     def iter(self) -> Iterator[Element]:
         """This element and its descendants, in document order."""
         stack: list[Element] = [self]
@@ -91,11 +105,23 @@ class Element:
         return False
 
 
-class _TreeBuilder(HTMLParser):
-    def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
-        self.root = Element("#document", {}, None)
+_TOKEN = re.compile(
+    r"<!--.*?(?:-->|\Z)"
+    r"|<[!?][^>]*(?:>|\Z)"
+    r"|</([A-Za-z][^\s/>]*)[^>]*(?:>|\Z)"
+    r"|<([A-Za-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>",
+    re.S,
+)
+_ATTR = re.compile(r"""([^\s"'>/=][^\s"'>/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+_RAW_END = {tag: re.compile(rf"</{tag}[\s/>]", re.I) for tag in RAW_TEXT_TAGS}
+
+
+class _TreeBuilder:
+    def __init__(self, card_token: str) -> None:
+        self.root = Element("#document", "", None)
         self.stack: list[Element] = [self.root]
+        self.card_token = card_token
+        self.cards: list[Element] = []
 
     def _close_through(self, index: int) -> None:
         del self.stack[index:]
@@ -109,7 +135,7 @@ class _TreeBuilder(HTMLParser):
                 return -1
         return -1
 
-    def handle_starttag(self, tag, attrs):
+    def start(self, tag: str, raw: str) -> Element:
         if tag in CLOSES_P:
             i = self._find_open(("p",), scoped=True)
             if i > 0:
@@ -119,67 +145,134 @@ class _TreeBuilder(HTMLParser):
             i = self._find_open(sib, scoped=True)
             if i > 0:
                 self._close_through(i)
-        amap: dict[str, str | None] = {}
-        for k, v in attrs:
-            if k not in amap:
-                amap[k] = v
         parent = self.stack[-1]
-        el = Element(tag, amap, parent)
+        el = Element(tag, raw, parent)
         parent.children.append(el)
+        if self.card_token in el.classes:
+            self.cards.append(el)
         if tag not in VOID_TAGS:
             self.stack.append(el)
+        return el
 
-    def handle_startendtag(self, tag, attrs):
-        self.handle_starttag(tag, attrs)
-        if tag not in VOID_TAGS and self.stack[-1].tag == tag:
-            self.stack.pop()
-
-    def handle_endtag(self, tag):
+    def end(self, tag: str) -> None:
         i = self._find_open((tag,), scoped=False)
         if i > 0:
             self._close_through(i)
 
-    def handle_data(self, data):
-        self.stack[-1].children.append(data)
+    def text(self, data: str) -> None:
+        if data:
+            self.stack[-1].children.append(unescape(data) if "&" in data else data)
 
 
-def parse_tree(html: str) -> Element:
-    builder = _TreeBuilder()
-    builder.feed(html)
-    builder.close()
-    return builder.root
+def _class_tokens(raw: str) -> frozenset[str]:
+    if not raw or "class" not in raw.lower():
+        return frozenset()
+    m = _CLASS_ATTR.search(raw)
+    if m is None:
+        return frozenset()
+    value = next(v for v in m.groups() if v is not None)
+    return frozenset((unescape(value) if "&" in value else value).split())
 
 
-def _first(card: Element, token: str, tag: str | None = None, under: str | None = None):
-    for el in card.iter():
-        if el is card:
+def _attributes(raw: str) -> dict[str, str | None]:
+    attrs: dict[str, str | None] = {}
+    for m in _ATTR.finditer(raw):
+        name = m.group(1).lower()
+        if name in attrs:
             continue
-        if token in el.classes and (tag is None or el.tag == tag):
-            if under is None or el.has_ancestor_class(under):
-                return el
-    return None
+        value = m.group(2)
+        if value is None:
+            value = m.group(3)
+        if value is None:
+            value = m.group(4)
+        attrs[name] = unescape(value) if value and "&" in value else ("" if value is None and "=" in m.group(0) else value)
+    return attrs
+
+
+def parse_tree(html: str, card_token: str = DEFAULT_SELECTORS.card) -> Element:
+    return build(html, card_token).root
+
+
+def build(html: str, card_token: str = DEFAULT_SELECTORS.card) -> _TreeBuilder:
+    """Build the element tree of a page, noting the cards in document order."""
+    builder = _TreeBuilder(card_token)
+    pos = 0
+    n = len(html)
+    while pos < n:
+        m = _TOKEN.search(html, pos)
+        if m is None:
+            builder.text(html[pos:])
+            break
+        if m.start() > pos:
+            builder.text(html[pos : m.start()])
+        pos = m.end()
+        end_tag, start_tag = m.group(1), m.group(2)
+        if end_tag is not None:
+            builder.end(end_tag.lower())
+        elif start_tag is not None:
+            tag = start_tag.lower()
+            builder.start(tag, m.group(3))
+            if tag in RAW_TEXT_TAGS:
+                close = _RAW_END[tag].search(html, pos)
+                stop = n if close is None else close.start()
+                builder.text(html[pos:stop])
+                pos = stop
+    return builder
 
 
 def _text_of(el: Element | None) -> str | None:
     return None if el is None else el.text()
 
 
+def _wanted(sel: CardSelectors) -> list[tuple[str, str | None, str | None]]:
+    """(class token, required tag, required ancestor class) of each element a card field reads."""
+    return [
+        (sel.title, sel.title_tag, None),
+        (sel.fraction, None, sel.current_price),
+        (sel.cents, None, sel.current_price),
+        (sel.fraction, None, sel.previous_price),
+        (sel.cents, None, sel.previous_price),
+        (sel.seller, None, None),
+        (sel.image, sel.image_tag, None),
+        (sel.highlight, None, None),
+        (sel.countdown, None, None),
+    ]
+
+
 def card_fields(card: Element, sel: CardSelectors = DEFAULT_SELECTORS) -> tuple:
-    """The raw fields of one card, in the order of `CARD_FIELDS`."""
-    title = _first(card, sel.title, tag=sel.title_tag)
-    img = _first(card, sel.image, tag=sel.image_tag)
+    """The raw fields of one card, in the order of `CARD_FIELDS`.
+
+    One walk over the card's descendants finds the first element matching each
+    field's selector (descendant of the card, whole class token, optional tag
+    and ancestor class).
+    """
+    wanted = _wanted(sel)
+    found: list[Element | None] = [None] * len(wanted)
+    tokens = {w[0] for w in wanted}
+    missing = len(wanted)
+    for el in card.iter():
+        if el is card or not (el.classes & tokens):
+            continue
+        for i, (token, tag, under) in enumerate(wanted):
+            if found[i] is None and token in el.classes and (tag is None or el.tag == tag):
+                if under is None or el.has_ancestor_class(under):
+                    found[i] = el
+                    missing -= 1
+        if missing == 0:
+            break
+    title, frac, cents, pfrac, pcents, seller, img, highlight, countdown = found
     return (
         _text_of(title),
         None if title is None else title.attrs.get("href"),
-        _text_of(_first(card, sel.fraction, under=sel.current_price)),
-        _text_of(_first(card, sel.cents, under=sel.current_price)),
-        _text_of(_first(card, sel.fraction, under=sel.previous_price)),
-        _text_of(_first(card, sel.cents, under=sel.previous_price)),
-        _text_of(_first(card, sel.seller)),
+        _text_of(frac),
+        _text_of(cents),
+        _text_of(pfrac),
+        _text_of(pcents),
+        _text_of(seller),
         None if img is None else img.attrs.get("data-src"),
         None if img is None else img.attrs.get("src"),
-        _text_of(_first(card, sel.highlight)),
-        _text_of(_first(card, sel.countdown)),
+        _text_of(highlight),
+        _text_of(countdown),
     )
 
 
@@ -190,17 +283,14 @@ def page_cards(html: str | None, sel: CardSelectors = DEFAULT_SELECTORS) -> list
     """
     if not html:
         return []
-    root = parse_tree(html)
+    cards = build(html, sel.card).cards
     out = []
-    pos = 0
-    for el in root.iter():
-        if sel.card in el.classes:
-            try:
-                out.append((pos, card_fields(el, sel)))
-            except Exception:
-                # One broken card must not lose the rest of its page.
-                pass
-            pos += 1
+    for pos, el in enumerate(cards):
+        try:
+            out.append((pos, card_fields(el, sel)))
+        except Exception:
+            # One broken card must not lose the rest of its page.
+            continue
     return out
 
 
@@ -210,29 +300,43 @@ PAGE_COLUMNS = ["capture_id", "execution_id", "source", "source_idx", "page", "c
 def cards_from_batches(
     batches: Iterator[pa.RecordBatch], sel: CardSelectors = DEFAULT_SELECTORS
 ) -> Iterator[pa.RecordBatch]:
-    """mapInArrow body: page rows (with `html`) in, one row per card out."""
+    """mapInArrow body: page rows (with `html`) in, one row per card out.
+
+    Element trees hold parent links, so each page is a reference cycle; the
+    cycle collector is paused while a batch is parsed and run once after it.
+    """
     for batch in batches:
-        cols = {name: batch.column(name).to_pylist() for name in PAGE_COLUMNS + ["html"]}
-        out: dict[str, list] = {name: [] for name in PAGE_COLUMNS}
-        out["card_pos"] = []
-        for f in CARD_FIELDS:
-            out[f] = []
-        for i, html in enumerate(cols["html"]):
-            for pos, fields in page_cards(html, sel):
-                for name in PAGE_COLUMNS:
-                    out[name].append(cols[name][i])
-                out["card_pos"].append(pos)
-                for f, v in zip(CARD_FIELDS, fields):
-                    out[f].append(v)
-        yield pa.RecordBatch.from_pydict(
-            {
-                "capture_id": pa.array(out["capture_id"], pa.int64()),
-                "card_pos": pa.array(out["card_pos"], pa.int32()),
-                "execution_id": pa.array(out["execution_id"], pa.string()),
-                "source": pa.array(out["source"], pa.string()),
-                "source_idx": pa.array(out["source_idx"], pa.int32()),
-                "page": pa.array(out["page"], pa.int32()),
-                "collected_at": pa.array(out["collected_at"], batch.schema.field("collected_at").type),
-                **{f: pa.array(out[f], pa.string()) for f in CARD_FIELDS},
-            }
-        )
+        gc.disable()
+        try:
+            out_batch = _cards_of_batch(batch, sel)
+        finally:
+            gc.enable()
+            gc.collect()
+        yield out_batch
+
+
+def _cards_of_batch(batch: pa.RecordBatch, sel: CardSelectors) -> pa.RecordBatch:
+    cols = {name: batch.column(name).to_pylist() for name in PAGE_COLUMNS + ["html"]}
+    out: dict[str, list] = {name: [] for name in PAGE_COLUMNS}
+    out["card_pos"] = []
+    for f in CARD_FIELDS:
+        out[f] = []
+    for i, html in enumerate(cols["html"]):
+        for pos, fields in page_cards(html, sel):
+            for name in PAGE_COLUMNS:
+                out[name].append(cols[name][i])
+            out["card_pos"].append(pos)
+            for f, v in zip(CARD_FIELDS, fields):
+                out[f].append(v)
+    return pa.RecordBatch.from_pydict(
+        {
+            "capture_id": pa.array(out["capture_id"], pa.int64()),
+            "card_pos": pa.array(out["card_pos"], pa.int32()),
+            "execution_id": pa.array(out["execution_id"], pa.string()),
+            "source": pa.array(out["source"], pa.string()),
+            "source_idx": pa.array(out["source_idx"], pa.int32()),
+            "page": pa.array(out["page"], pa.int32()),
+            "collected_at": pa.array(out["collected_at"], batch.schema.field("collected_at").type),
+            **{f: pa.array(out[f], pa.string()) for f in CARD_FIELDS},
+        }
+    )
