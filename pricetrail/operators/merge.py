@@ -153,12 +153,14 @@ def _refreshed(history: DataFrame, seen_at: F.Column, badge: F.Column, matched:
 def replay(history: DataFrame, batches: DataFrame, broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Merge all `batches` into `history` at once, equal to merging them one by one.
 
-    When the batches touch few keys (checked by count), the key table is
-    broadcast and the history is only scanned: a map-side left join refreshes
+    The per-key contributions are checkpointed (written to the shared
+    checkpoint folder), so the size check and the merge read them once. When
+    the batches touch few keys, the key table is broadcast and the history is
+    only scanned: a map-side left join refreshes
     matched rows and a key-only semi join finds which keys are new. Otherwise a
     full outer join on `dedupe_key` does both in one shuffle.
     """
-    contrib = key_contributions(batches)
+    contrib = key_contributions(batches).checkpoint()
     n_keys = contrib.limit(broadcast_max_rows + 1).count()
     if n_keys <= broadcast_max_rows:
         upd = contrib.select(

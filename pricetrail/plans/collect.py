@@ -37,12 +37,12 @@ def feed_sources(captures: DataFrame, requests: DataFrame) -> DataFrame:
     return captures.select("source").unionByName(listed)
 
 
-def _materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+def write_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write an intermediate table to the shared folder and read it back.
 
-    The HTML is parsed once; every later stage, size check and retry reads the
-    small written table instead of re-running the parse, and a lost executor
-    cannot force a re-parse either.
+    Expensive inputs (parsed HTML, contract-checked landed rows) are computed
+    once; every later stage, size check and task retry reads the written table
+    instead of recomputing it, and a lost executor cannot force a recomputation.
     """
     path = new_output_path(spark, name)
     df.write.parquet(path)
@@ -71,8 +71,8 @@ class Collection:
         offers = K.build_offers(self.cards, self.source_categories)
         if materialize:
             spark = captures.sparkSession
-            facts = _materialize(spark, facts, "page_facts")
-            offers = _materialize(spark, offers, "offers")
+            facts = write_table(spark, facts, "page_facts")
+            offers = write_table(spark, offers, "offers")
         self.facts = facts
         self.offers = offers
 

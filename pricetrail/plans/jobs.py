@@ -222,8 +222,10 @@ class StagedMerge:
     """Accepted landed batches, reduced per key, with their merge time and position."""
 
     def __init__(self, t: Tables):
+        from pricetrail.plans.collect import write_table
+
         self.landing = L.Landing(t.staged_text())
-        self.accepted = self.landing.accepted_rows()
+        self.accepted = write_table(t.spark, self.landing.accepted_rows(), "accepted_offers")
         self.times = L.batch_merge_times(self.accepted, t.requests())
         self.history = t.history()
 

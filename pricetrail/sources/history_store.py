@@ -39,12 +39,14 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
 def write_history(history: DataFrame, path: str) -> str:
     """Write partitioned by `collected_date`, each file sorted by `dedupe_key`.
 
-    Rows are range-partitioned on (date, key) first, so a date holding a large
-    share of the rows is written by several tasks instead of one.
+    Rows are rebalanced on the date first: adaptive execution splits a date
+    holding a large share of the rows over several tasks and packs small dates
+    together, from measured shuffle sizes (no sampling pass), so files come out
+    evenly sized.
     """
     out = history_columns(history)
     (
-        out.repartitionByRange("collected_date", "dedupe_key")
+        out.hint("rebalance", "collected_date")
         .sortWithinPartitions("collected_date", "dedupe_key")
         .write.mode("errorifexists")
         .partitionBy("collected_date")
