@@ -31,9 +31,18 @@ def _badge_label() -> F.Column:
     return F.coalesce(F.col("promotion_type"), F.lit(site.NO_BADGE_LABEL))
 
 
-def current_promotions(history: DataFrame) -> DataFrame:
+ORDER_COLUMNS = ["last_seen_at", "collected_at", "dedupe_key", "execution_id", "inserted_at"]
+
+
+def current_promotions(history: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per item_id: latest last_seen_at, then latest collected_at, smallest
-    dedupe_key, smallest execution_id, earliest inserted_at."""
+    dedupe_key, smallest execution_id, earliest inserted_at.
+
+    `columns` limits the returned columns (item_id is always kept), so a report
+    that needs a few of them shuffles only those and the ordering keys.
+    """
+    wanted = schemas.HISTORY_COLUMNS if columns is None else [c for c in schemas.HISTORY_COLUMNS if c in columns]
+    wanted = [c for c in wanted if c != "item_id"]
     order = [
         neg_micros("last_seen_at").alias("o1"),
         neg_micros("collected_at").alias("o2"),
@@ -41,9 +50,21 @@ def current_promotions(history: DataFrame) -> DataFrame:
         F.col("execution_id").alias("o4"),
         F.unix_micros("inserted_at").alias("o5"),
     ]
-    row = F.struct(*[F.col(c) for c in schemas.HISTORY_COLUMNS]).alias("row")
+    payload = [c for c in wanted if c not in ORDER_COLUMNS]
+    row = F.struct(*[F.col(c) for c in payload] or [F.lit(None).alias("_none")]).alias("row")
     best = history.groupBy("item_id").agg(F.min(F.struct(*order, row)).alias("_b"))
-    return best.select([F.col(f"_b.row.{c}").alias(c) for c in schemas.HISTORY_COLUMNS])
+    out = {c: F.col(f"_b.row.{c}") for c in payload}
+    out.update(
+        {
+            "last_seen_at": F.timestamp_micros(-F.col("_b.o1")),
+            "collected_at": F.timestamp_micros(-F.col("_b.o2")),
+            "dedupe_key": F.col("_b.o3"),
+            "execution_id": F.col("_b.o4"),
+            "inserted_at": F.timestamp_micros(F.col("_b.o5")),
+        }
+    )
+    keep = ["item_id"] + wanted
+    return best.select([F.col("item_id") if c == "item_id" else out[c].alias(c) for c in schemas.HISTORY_COLUMNS if c in keep])
 
 
 def publish_current(history: DataFrame, name: str = "current_promotions") -> DataFrame:
@@ -301,3 +322,24 @@ def history_key_audit(history: DataFrame) -> DataFrame:
         "dedupe_key", "execution_id", "inserted_at", F.explode(F.filter(problems, lambda p: p.isNotNull())).alias("problem")
     )
     return found
+
+
+def price_drop_alerts(history: DataFrame, current: DataFrame) -> DataFrame:
+    """Current items priced below every other price they were seen at: new lows.
+
+    `drop_pct` is (previous low - current) / previous low * 100, rounded half
+    away from zero to one decimal. Items seen at a single price are not listed.
+    """
+    cur = current.select("item_id", "title", "category_name", F.col("price").alias("current_price"),
+                         F.col("dedupe_key").alias("_cur_key"), "last_seen_at")
+    others = history.select("item_id", "dedupe_key", "price").join(cur.select("item_id", "_cur_key"), "item_id")
+    lows = others.where(F.col("dedupe_key") != F.col("_cur_key")).groupBy("item_id").agg(
+        F.min("price").alias("previous_low")
+    )
+    j = cur.join(lows, "item_id").where(F.col("current_price") < F.col("previous_low"))
+    lo, cur_c = C.money_cents("previous_low"), C.money_cents("current_price")
+    drop = C.round_tenths_half_up((lo - cur_c) * F.lit(1000), lo)
+    return j.select(
+        "item_id", "title", "category_name", "current_price", "previous_low",
+        drop.alias("drop_pct"), "last_seen_at",
+    )

@@ -176,3 +176,44 @@ class Collection:
             F.col("promotions").cast("bigint").alias("promotions"),
             (F.col("collected") - F.col("promotions")).cast("bigint").alias("filtered_out"),
         )
+
+
+class PipelineResult:
+    """What one collection job returns: promotions, run summaries, the new history, a sample."""
+
+    def __init__(self, promotions: DataFrame, summaries: DataFrame, history: DataFrame | None, sample: DataFrame):
+        self.promotions = promotions
+        self.summaries = summaries
+        self.history = history
+        self.sample = sample
+
+
+def run_pipeline(
+    captures: DataFrame,
+    requests: DataFrame,
+    categories: DataFrame,
+    history: DataFrame,
+    history_path: str | None = None,
+    persist: bool = True,
+    limit: int = 5,
+) -> PipelineResult:
+    """Run the collection job over captured runs.
+
+    With `persist`, persisted runs are merged run by run into `history` and the
+    new history is written to `history_path` (a fresh folder) and read back.
+    Without it nothing is merged or written: the result is a dry run. The
+    sample holds each run's first `limit` promotions in collection order.
+    """
+    from pyspark.sql import Window
+
+    from pricetrail.sources.history_store import write_and_reload
+
+    col = Collection(captures, requests, categories)
+    w = Window.partitionBy("execution_id").orderBy(*CARD_ORDER)
+    sample = col.promotions.withColumn("sample_pos", F.row_number().over(w)).where(F.col("sample_pos") <= limit)
+    new_history = None
+    if persist:
+        if history_path is None:
+            history_path = new_output_path(captures.sparkSession, "history")
+        new_history = write_and_reload(captures.sparkSession, col.merged_history(history), history_path)
+    return PipelineResult(col.promotions, col.summaries(history), new_history, sample)

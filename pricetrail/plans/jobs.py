@@ -26,6 +26,7 @@ from pricetrail.sources import history_store, offers_json
 from pricetrail.sources.tables import Tables
 
 CARD_KEY_COLUMNS = ["capture_id", "card_pos"]
+TOP_DISCOUNT_COLUMNS = ["title", "category_name", "original_price", "price", "discount_percent", "promotion_type"]
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> Tables:
@@ -327,16 +328,16 @@ def report_category_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_discounts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.top_discounts(P.current_promotions(_history(spark, tables_dir)), 10)
+    return P.top_discounts(P.current_promotions(_history(spark, tables_dir), TOP_DISCOUNT_COLUMNS), 10)
 
 
 def top_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     h = _history(spark, tables_dir)
-    return P.top_price_changes(h, P.current_promotions(h), 10)
+    return P.top_price_changes(h, P.current_promotions(h, ["title", "category_name", "price"]), 10)
 
 
 def top_sellers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.top_sellers(P.current_promotions(_history(spark, tables_dir)), 10)
+    return P.top_sellers(P.current_promotions(_history(spark, tables_dir), ["seller", "discount_percent"]), 10)
 
 
 def validate_recent(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -352,16 +353,16 @@ def daily_category_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def current_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.current_by_category(P.current_promotions(_history(spark, tables_dir)))
+    return P.current_by_category(P.current_promotions(_history(spark, tables_dir), ["category_name", "discount_percent"]))
 
 
 def top_discounts_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.top_discounts_by_category(P.current_promotions(_history(spark, tables_dir)), 10)
+    return P.top_discounts_by_category(P.current_promotions(_history(spark, tables_dir), TOP_DISCOUNT_COLUMNS), 10)
 
 
 def item_price_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     h = _history(spark, tables_dir)
-    return P.item_price_summary(h, P.current_promotions(h))
+    return P.item_price_summary(h, P.current_promotions(h, ["price"]))
 
 
 def cross_category_items(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -370,7 +371,8 @@ def cross_category_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stale_current_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     h = _history(spark, tables_dir)
-    return P.stale_current_items(P.current_promotions(h), max_micros(h, "last_seen_at"), 72)
+    current = P.current_promotions(h, ["dedupe_key", "price", "category_name", "last_seen_at"])
+    return P.stale_current_items(current, max_micros(h, "last_seen_at"), 72)
 
 
 def history_key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -390,7 +392,7 @@ def approx_validate_recent(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_top_sellers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.approx_top_sellers(P.current_promotions(_history(spark, tables_dir)))
+    return A.approx_top_sellers(P.current_promotions(_history(spark, tables_dir), ["seller"]))
 
 
 def infer_product_category(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -398,3 +400,10 @@ def infer_product_category(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     t = _tables(spark, tables_dir)
     return infer(t.history(), t.categories())
+
+
+def price_drop_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current items at a new low against every earlier price of the item."""
+    h = _history(spark, tables_dir)
+    cur = P.current_promotions(h, ["title", "category_name", "price", "dedupe_key", "last_seen_at"])
+    return P.price_drop_alerts(h, cur)

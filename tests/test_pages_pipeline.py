@@ -221,3 +221,19 @@ def test_replay_equals_merging_one_batch_at_a_time(spark, broadcast_max_rows):
 
 def t(h):
     return T0 + dt.timedelta(hours=h)
+
+
+def test_run_pipeline_dry_and_persisted(spark, tmp_path):
+    from pricetrail.plans.collect import run_pipeline
+
+    rows = [
+        (1, "r1", FEED, 0, 1, 200, FEED, page(card("MLB600001", "10", "20"), card("MLB600002", "10")), T0),
+    ]
+    req = [("r1", T0, "api", [FEED], 5, True, T0 + dt.timedelta(minutes=30))]
+    args = (_captures(spark, rows), _requests(spark, req), _categories(spark), empty_history(spark))
+    dry = run_pipeline(*args, persist=False)
+    assert dry.history is None
+    assert [r["item_id"] for r in dry.sample.collect()] == ["MLB600001"]
+    done = run_pipeline(*args, history_path=str(tmp_path / "history"), persist=True)
+    assert [r["dedupe_key"] for r in done.history.collect()] == ["mercado_livre_MLB600001_10.00"]
+    assert {r["execution_id"]: r["inserted"] for r in done.summaries.collect()} == {"r1": 1}
