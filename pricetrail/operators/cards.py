@@ -27,33 +27,44 @@ def fetched_pages(pages: DataFrame) -> DataFrame:
     return pages.where((F.col("status_code") == 200) & F.col("html").isNotNull())
 
 
-def spread_for_parsing(pages: DataFrame) -> DataFrame:
+def spread_for_parsing(pages: DataFrame, scan_splits: int | None) -> DataFrame:
     """Give the CPU-heavy card splitter at least one task per core.
 
-    A large capture table is read in many splits and is left as it is; a scan
-    with fewer splits than the cluster has cores (a few small files) is spread
-    by capture_id first, so the parse never runs in a handful of tasks.
+    `scan_splits` is the number of splits of the capture scan. A large capture
+    table is read in many splits and is left as it is; a scan with fewer splits
+    than the cluster has cores (a few small files) is spread by capture_id
+    first, so the parse never runs in a handful of tasks.
     """
     cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
+    if scan_splits is not None and scan_splits < cores:
         # Pages differ a lot in size; several splits per core even out the tasks.
         return pages.repartition(cores * PARSE_SPLITS_PER_CORE, "capture_id")
     return pages
 
 
+def scan_splits(df: DataFrame) -> int:
+    """Number of splits of a scan (file planning only; runs no job on a plain table scan)."""
+    return df.rdd.getNumPartitions()
+
+
 def extract_cards(
-    pages: DataFrame, selectors: CardSelectors = DEFAULT_SELECTORS, dedupe: bool = True
+    pages: DataFrame,
+    selectors: CardSelectors = DEFAULT_SELECTORS,
+    dedupe: bool = True,
+    splits: int | None = None,
 ) -> DataFrame:
     """One row per card of each fetched page, in document order, with its raw text fields.
 
     Only the page columns the splitter needs are sent to Python. Pages landed
     twice give the same cards; `dedupe` keeps one row per (capture_id, card_pos)
-    without ever shuffling the HTML.
+    without ever shuffling the HTML. `splits` is the capture scan's split count
+    (see `spread_for_parsing`).
     """
     src = spread_for_parsing(
         fetched_pages(pages).select(
             "capture_id", "execution_id", "source", "source_idx", "page", "collected_at", "html"
-        )
+        ),
+        splits,
     )
     cards = src.mapInArrow(partial(cards_from_batches, sel=selectors), schemas.CARDS)
     if dedupe:

@@ -21,6 +21,9 @@ from pricetrail import schemas
 from pricetrail.functions.columns import utc_date
 from pricetrail.operators.common import broadcast_if_small, neg_micros
 from pricetrail.session import BROADCAST_MAX_ROWS
+
+# Row bound for broadcasting tables whose rows hold whole offer rows.
+WIDE_BROADCAST_MAX_ROWS = 20_000
 from pricetrail.sources.history_store import history_columns
 
 
@@ -259,15 +262,16 @@ def merge_recent_window(history: DataFrame, batches: DataFrame, window_days: int
     last = F.when(F.size(lm) > 0, F.element_at(lm, -1))
     inserted = ins.select(
         *[F.col(f"x.row.{c}").alias(c) for c in schemas.OFFER_COLUMNS if c != "promotion_type"],
-        F.coalesce(last["row"]["promotion_type"], F.when(last.isNull(), F.col("x.row.promotion_type"))).alias(
-            "promotion_type"
-        ),
+        F.when(last.isNotNull(), last["row"]["promotion_type"])
+        .otherwise(F.col("x.row.promotion_type"))
+        .alias("promotion_type"),
         F.col("x.merge_at").alias("inserted_at"),
         F.coalesce(last["merge_at"], F.col("x.merge_at")).alias("last_seen_at"),
     ).withColumn("collected_date", utc_date("collected_at"))
 
     arrs = per_key.select("dedupe_key", "_batches")
-    r = recent.join(broadcast_if_small(arrs), "dedupe_key", "left")
+    # Each row carries the key's batch rows, so the broadcast bound is far below the default.
+    r = recent.join(broadcast_if_small(arrs, WIDE_BROADCAST_MAX_ROWS), "dedupe_key", "left")
     hits = F.filter(F.col("_batches"), lambda y: y["_cut"] <= F.col("collected_date"))
     hit = F.when(F.size(hits) > 0, F.element_at(hits, -1))
     refreshed = _refreshed(r, hit["merge_at"], hit["row"]["promotion_type"], hit.isNotNull())
