@@ -55,21 +55,18 @@ def extract_cards(
 ) -> DataFrame:
     """One row per card of each fetched page, in document order, with its raw text fields.
 
-    Only the page columns the splitter needs are sent to Python. Pages landed
-    twice give the same cards; `dedupe` keeps one row per (capture_id, card_pos)
-    without ever shuffling the HTML. `splits` is the capture scan's split count
-    (see `spread_for_parsing`).
+    Only the page columns the splitter needs are sent to Python. Pass pages
+    with one copy per capture (see `runs.one_copy_per_page`); with `dedupe`,
+    any remaining copies' cards are dropped. `splits` is the capture scan's
+    split count (see `spread_for_parsing`).
     """
-    src = spread_for_parsing(
-        fetched_pages(pages).select(
-            "capture_id", "execution_id", "source", "source_idx", "page", "collected_at", "html"
-        ),
-        splits,
+    src = fetched_pages(pages).select(
+        "capture_id", "execution_id", "source", "source_idx", "page", "collected_at", "html"
     )
-    cards = src.mapInArrow(partial(cards_from_batches, sel=selectors), schemas.CARDS)
-    if dedupe:
-        cards = cards.dropDuplicates(CARD_KEY)
-    return cards
+    cards = spread_for_parsing(src, splits).mapInArrow(
+        partial(cards_from_batches, sel=selectors), schemas.CARDS
+    )
+    return cards.dropDuplicates(CARD_KEY) if dedupe else cards
 
 
 def normalize_prices(cards: DataFrame) -> DataFrame:

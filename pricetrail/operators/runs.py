@@ -68,6 +68,35 @@ def resolve_run_settings(requests: DataFrame, captures: DataFrame) -> DataFrame:
     )
 
 
+def one_copy_per_page(captures: DataFrame) -> DataFrame:
+    """Captures with a single row per capture_id (a page landed twice repeats its row).
+
+    For a file scan, the surviving copy of each repeated page is the one with
+    the smallest (file, row index); those are found from an HTML-free scan of
+    the ids and file metadata, and the full scan is filtered through a map-side
+    join, so the HTML is read once and never shuffled. Inputs without file
+    metadata (in-memory frames) are deduplicated with `dropDuplicates`.
+    """
+    from pyspark.errors import AnalysisException
+
+    try:
+        origin = F.struct(F.col("_metadata.file_path").alias("f"), F.col("_metadata.row_index").alias("r"))
+        tagged = captures.withColumn("_origin", origin)
+        tagged.schema
+    except AnalysisException:
+        return captures.dropDuplicates(["capture_id"])
+    winners = (
+        tagged.select("capture_id", "_origin")
+        .groupBy("capture_id")
+        .agg(F.count(F.lit(1)).alias("_n"), F.min("_origin").alias("_keep"))
+        .where(F.col("_n") > 1)
+        .select("capture_id", "_keep")
+    )
+    joined = tagged.join(broadcast_if_small(winners), "capture_id", "left")
+    kept = joined.where(F.col("_keep").isNull() | (F.col("_origin") == F.col("_keep")))
+    return kept.select(captures.columns)
+
+
 def requested_sources(settings: DataFrame) -> DataFrame:
     """(execution_id, source, max_pages) for every source a run lists."""
     return (

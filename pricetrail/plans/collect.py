@@ -64,8 +64,8 @@ class Collection:
         self.captures = captures
         self.requests = requests
         self.settings = R.resolve_run_settings(requests, captures)
-        self.requested = R.requested_captures(captures, self.settings)
-        self.cards = K.extract_cards(self.requested, selectors, splits=K.scan_splits(captures))
+        self.requested = R.requested_captures(R.one_copy_per_page(captures), self.settings)
+        self.cards = K.extract_cards(self.requested, selectors, dedupe=False, splits=K.scan_splits(captures))
         self.source_categories = K.resolve_categories(feed_sources(captures, requests), categories)
         facts = R.page_facts(self.requested, markers)
         offers = K.build_offers(self.cards, self.source_categories)
