@@ -117,7 +117,7 @@ def requested_captures(captures: DataFrame, settings: DataFrame) -> DataFrame:
 
 def scan_pages(captures: DataFrame, settings: DataFrame) -> DataFrame:
     """One row per distinct capture_id a run requested, all capture columns kept."""
-    return requested_captures(captures, settings).dropDuplicates(["capture_id"])
+    return requested_captures(one_copy_per_page(captures), settings)
 
 
 def wall_marker_found(markers=site.WALL_MARKERS) -> F.Column:
@@ -131,7 +131,10 @@ def wall_marker_found(markers=site.WALL_MARKERS) -> F.Column:
 
 
 def page_facts(requested: DataFrame, markers=site.WALL_MARKERS) -> DataFrame:
-    """Requested pages without their HTML: status, final URL and whether a wall marker shows."""
+    """Requested pages without their HTML: status, final URL and whether a wall marker shows.
+
+    `requested` holds one row per capture (see `one_copy_per_page`).
+    """
     return requested.select(
         "capture_id",
         "execution_id",
@@ -142,7 +145,7 @@ def page_facts(requested: DataFrame, markers=site.WALL_MARKERS) -> DataFrame:
         "final_url",
         "collected_at",
         wall_marker_found(markers).alias("has_marker"),
-    ).dropDuplicates(["capture_id"])
+    )
 
 
 def fetch_class(status: F.Column) -> F.Column:

@@ -93,7 +93,7 @@ class Collection:
         return R.flag_walled_pages(self.visited, self.facts, self.offers)
 
     def scanned(self) -> DataFrame:
-        return R.scan_pages(self.captures, self.settings)
+        return self.requested
 
     def page_yield(self) -> DataFrame:
         return R.page_yield(self.visited, self.offers, self.kept)
