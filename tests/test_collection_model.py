@@ -177,3 +177,122 @@ def test_collect_and_merge_runs(spark, world):
     got = sorted((r["dedupe_key"], r["execution_id"], _utc(r["last_seen_at"]), r["promotion_type"] or "", f"{float(r['price']):.2f}")
                  for r in jobs.collect_and_merge_runs(spark, world.d).collect())
     assert got == want
+
+
+def _promos(kept):
+    return [o for o in kept if o["original_price"] is not None and o["original_price"] > o["price"]]
+
+
+def test_page_yield_and_source_yield(spark, world):
+    want = {}
+    for run, vs in world.visited.items():
+        kept = defaultdict(int)
+        for o in world.kept.get(run, []):
+            kept[o["capture_id"]] += 1
+        for s, p, cid, _stops in vs:
+            found = len(world.by_capture.get(cid, []))
+            if found:
+                want[(run, s, p)] = (found, kept.get(cid, 0))
+    got = {(r["execution_id"], r["source_idx"], r["page"]): (r["found"], r["new"])
+           for r in jobs.page_yield(spark, world.d).collect()}
+    assert got == want
+
+    source_of = {}
+    con = duckdb.connect()
+    for cid, src in con.execute(f"SELECT DISTINCT capture_id, source FROM '{world.d}/captures.parquet'").fetchall():
+        source_of[cid] = src
+    agg = defaultdict(lambda: [set(), 0, 0, 0, 0])
+    for run, vs in world.visited.items():
+        for s, p, cid, _stops in vs:
+            a = agg[source_of[cid]]
+            a[0].add(run)
+            a[1] += 1
+            if (run, s, p) in want:
+                a[2] += 1
+                a[3] += want[(run, s, p)][0]
+                a[4] += want[(run, s, p)][1]
+    want_src = {k: (len(v[0]), v[1], v[2], v[3], v[4]) for k, v in agg.items()}
+    got_src = {r["source"]: (r["runs"], r["visited_pages"], r["pages_with_offers"], r["found"], r["new"])
+               for r in jobs.source_page_yield(spark, world.d).collect()}
+    assert got_src == want_src
+
+
+def test_run_fetch_health(spark, world):
+    con = duckdb.connect()
+    caps = con.execute(f"SELECT DISTINCT capture_id, execution_id, status_code FROM '{world.d}/captures.parquet'").fetchall()
+    scanned = {r["capture_id"]: r["execution_id"] for r in jobs.scan_pages(spark, world.d).select("capture_id", "execution_id").collect()}
+    got = {r["execution_id"]: r.asDict() for r in jobs.run_fetch_health(spark, world.d).collect()}
+    for run in world.capture_runs:
+        mine = [(cid, st) for cid, eid, st in caps if eid == run]
+        cls = [("transient" if st is None or st in (429, 500, 502, 503, 504) else "ok" if 200 <= st <= 399 else "permanent")
+               for _cid, st in mine]
+        visited = world.visited.get(run, [])
+        walled = sum(1 for _s, _p, cid, _st in visited if world.walled.get(cid))
+        g = got[run]
+        assert g["captured_pages"] == len(mine)
+        assert g["requested_pages"] == sum(1 for eid in scanned.values() if eid == run)
+        assert g["visited_pages"] == len(visited)
+        assert (g["ok_fetches"], g["transient_fetches"], g["permanent_fetches"]) == (
+            cls.count("ok"), cls.count("transient"), cls.count("permanent"))
+        assert g["walled_pages"] == walled and g["walled"] == (walled > 0)
+
+
+def test_dry_run_collect(spark, world):
+    want = {}
+    for run in world.capture_runs:
+        if world.settings[run]["persist"]:
+            continue
+        kept = world.kept.get(run, [])
+        promos = sorted(_promos(kept), key=lambda o: (o["source_idx"], o["page"], o["card_pos"]))
+        for i, o in enumerate(promos[:5], start=1):
+            want[(run, i)] = (o["item_id"], o["dedupe_key"], len(kept), len(promos))
+    got = {(r["execution_id"], r["sample_pos"]): (r["item_id"], r["dedupe_key"], r["collected"], r["promotions"])
+           for r in jobs.dry_run_collect(spark, world.d).collect()}
+    assert got == want
+
+
+def test_write_offers_json_lines(spark, world):
+    import json
+
+    got = [json.loads(r["line"]) for r in jobs.write_offers_json(spark, world.d).collect()]
+    want = [o for ks in world.kept.values() for o in _promos(ks)]
+    assert len(got) == len(want)
+    assert all(len(g) == 17 for g in got)
+    assert sorted((g["dedupe_key"], g["price"], g["execution_id"]) for g in got) == sorted(
+        (o["dedupe_key"], f"{o['price']:.2f}", o["execution_id"]) for o in want)
+    assert all(g["collected_at"].endswith("+00:00") for g in got)
+
+
+def test_backfill_history(spark, world):
+    """Captured runs and accepted landed batches merged one at a time in one merge order."""
+    history = [dict(h) for h in world.history_rows]
+    for h in history:
+        for c in ("collected_at", "inserted_at", "last_seen_at"):
+            h[c] = _utc(h[c].to_pydatetime() if hasattr(h[c], "to_pydatetime") else h[c])
+    batches = []
+    for merge_at, run, promos in _merge_plan(world):
+        batches.append((merge_at, run, [dict(o, collected_at=_utc(o["collected_at"])) for o in _latest(promos)]))
+    staged = defaultdict(list)
+    for r in jobs.StagedMerge(jobs._tables(spark, world.d)).batches().collect():
+        staged[(r["merge_at"], r["execution_id"])].append(r.asDict())
+    batches += [(m, e, rows) for (m, e), rows in staged.items()]
+    by_key = defaultdict(list)
+    for h in history:
+        by_key[h["dedupe_key"]].append(h)
+    for merge_at, run, rows in sorted(batches, key=lambda b: (b[0], b[1])):
+        for o in rows:
+            hits = by_key.get(o["dedupe_key"])
+            if hits:
+                for h in hits:
+                    h["last_seen_at"] = merge_at
+                    h["promotion_type"] = o["promotion_type"]
+            else:
+                new = {"dedupe_key": o["dedupe_key"], "execution_id": o["execution_id"], "promotion_type": o["promotion_type"],
+                       "price": o["price"], "last_seen_at": merge_at}
+                by_key[o["dedupe_key"]] = [new]
+                history.append(new)
+    want = sorted((h["dedupe_key"], h["execution_id"], h["last_seen_at"], h["promotion_type"] or "", f"{float(h['price']):.2f}")
+                  for h in history)
+    got = sorted((r["dedupe_key"], r["execution_id"], _utc(r["last_seen_at"]), r["promotion_type"] or "", f"{float(r['price']):.2f}")
+                 for r in jobs.backfill_history(spark, world.d).collect())
+    assert got == want
