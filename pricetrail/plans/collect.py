@@ -63,7 +63,9 @@ class Collection:
     ):
         self.captures = captures
         self.requests = requests
-        self.settings = R.resolve_run_settings(requests, captures)
+        settings = R.resolve_run_settings(requests, captures)
+        # One row per run, read by several joins and size checks: compute it once.
+        self.settings = settings.checkpoint() if materialize else settings
         self.requested = R.requested_captures(R.one_copy_per_page(captures), self.settings)
         self.cards = K.extract_cards(self.requested, selectors, dedupe=False, splits=K.scan_splits(captures))
         self.source_categories = K.resolve_categories(feed_sources(captures, requests), categories)
@@ -98,12 +100,16 @@ class Collection:
     def page_yield(self) -> DataFrame:
         return R.page_yield(self.visited, self.offers, self.kept)
 
-    def persisted_promotions(self) -> DataFrame:
-        """Promotions of runs that persist, with the run's merge time."""
+    @cached_property
+    def _persisted_runs(self) -> DataFrame:
         runs = self.settings.where(F.col("persist") & F.col("effective_merge_at").isNotNull()).select(
             "execution_id", F.col("effective_merge_at").alias("merge_at")
         )
-        return self.promotions.join(broadcast_if_small(runs), "execution_id")
+        return broadcast_if_small(runs)
+
+    def persisted_promotions(self) -> DataFrame:
+        """Promotions of runs that persist, with the run's merge time."""
+        return self.promotions.join(self._persisted_runs, "execution_id")
 
     def run_batches(self) -> DataFrame:
         """Each persisted run's promotions, one row per key (latest, then first card), with merge time."""

@@ -42,9 +42,10 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the settings every job relies on (UTC session time, adaptive execution)
-    and ship the package to the executors."""
+    """Pin the settings every job relies on (UTC session time, adaptive execution),
+    make sure a checkpoint folder is registered, and ship the package to the executors."""
     ship_package(spark)
+    shared_root(spark)
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -58,14 +59,13 @@ def shared_root(spark: SparkSession) -> str:
     Only when the session names none (a local test session) is a private folder
     created and registered as the checkpoint directory.
     """
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        current = spark.sparkContext.getCheckpointDir()
+        current = sc.getCheckpointDir()
         if current:
             return current.rstrip("/")
         root = tempfile.mkdtemp(prefix="pricetrail-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    sc = spark.sparkContext
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
