@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
-from pricetrail.schemas import CARD_FIELDS
 from pricetrail.site import DEFAULT_SELECTORS, CardSelectors
 
 VOID_TAGS = frozenset(
