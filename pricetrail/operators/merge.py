@@ -123,13 +123,17 @@ def key_contributions(batches: DataFrame) -> DataFrame:
     """Per key: the first batch's full row (and time) and the last batch's badge and time.
 
     `batches` holds the 17 offer columns plus `merge_at`, one row per
-    (execution_id, dedupe_key).
+    (execution_id, dedupe_key). An optional `batch_kind` column orders batches
+    that share merge time and execution_id.
     """
+    order = merge_order()
+    if "batch_kind" in batches.columns:
+        order = F.struct(F.col("merge_at"), F.col("execution_id"), F.col("batch_kind"))
     first_row = F.struct(*[F.col(c) for c in schemas.OFFER_COLUMNS], F.col("merge_at"))
     last_row = F.struct(F.col("promotion_type"), F.col("merge_at"))
     return batches.groupBy("dedupe_key").agg(
-        F.min_by(first_row, merge_order()).alias("_first"),
-        F.max_by(last_row, merge_order()).alias("_last"),
+        F.min_by(first_row, order).alias("_first"),
+        F.max_by(last_row, order).alias("_last"),
     )
 
 

@@ -289,7 +289,10 @@ def backfill_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     s = StagedMerge(t)
     c = _collection(t)
-    both = c.run_batches().unionByName(s.batches().select(*schemas.OFFER_COLUMNS, "merge_at"))
+    # A run both captured and landed merges its captured batch first.
+    runs = c.run_batches().withColumn("batch_kind", F.lit(0))
+    landed = s.batches().select(*schemas.OFFER_COLUMNS, "merge_at").withColumn("batch_kind", F.lit(1))
+    both = runs.unionByName(landed)
     merged = M.replay(s.history, both)
     return history_store.write_and_reload(spark, merged, new_output_path(spark, "history"))
 
