@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pricetrail.llm.byte_bpe import decode, encode, read_ranks
 from pricetrail.llm.exact_dedup import dedupe_exact
 from pricetrail.llm.mixing import mix_sources
+from pricetrail.llm.secrets import find_secrets
+from pricetrail.llm.url_rules import apply_url_rules
 from pricetrail.session import prepare
 
 
@@ -39,3 +42,54 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixed.select(
         "doc_id", "source", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"), "times"
     )
+
+
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "allow"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which pages the host and path rules let in."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return apply_url_rules(table(spark, tables_dir, "pages"), rules)
+
+
+def span_list(spans: Column) -> Column:
+    """Spans as `kind:start:end`, comma-joined."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def count_kind(spans: Column, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where documents hold secrets, plainly or in nested encodings."""
+    found = find_secrets(table(spark, tables_dir, "documents"))
+    # In order of start; at equal starts a plain span comes first.
+    spans = F.array_sort(
+        F.concat("plain", "hidden"), lambda a, b: (a["start"] - b["start"]).cast("int")
+    )
+    return found.select(
+        "doc_id",
+        *(count_kind(F.col("plain"), k).alias(f"n_{k}") for k in ("assign", "access", "hex")),
+        F.sha2(span_list(F.col("plain")), 256).alias("base_sha256"),
+        span_list(spans).alias("spans"),
+    )
+
+
+def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token counts and digests of every document's ids and of the text decoded from them."""
+    ranks = read_ranks()
+    coded = decode(encode(table(spark, tables_dir, "documents"), ranks), ranks)
+    return coded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
