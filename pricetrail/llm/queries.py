@@ -9,6 +9,7 @@ from pricetrail.llm.byte_bpe import decode, encode, read_ranks
 from pricetrail.llm.exact_dedup import dedupe_exact
 from pricetrail.llm.mixing import mix_sources
 from pricetrail.llm.secrets import find_secrets
+from pricetrail.llm.toxicity import learn_toxicity, score_toxicity
 from pricetrail.llm.url_rules import apply_url_rules
 from pricetrail.session import prepare
 
@@ -93,3 +94,20 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def held_out(doc_id: Column) -> Column:
+    """The quarter of the documents whose labels are kept for testing."""
+    return F.crc32(doc_id.cast("string")) % 4 == 2
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic, learnt from the labels that are not held out."""
+    docs, labels = (table(spark, tables_dir, name) for name in ("documents", "labels"))
+    model = learn_toxicity(docs, labels.filter(~held_out(F.col("doc_id"))))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        held_out(F.col("doc_id")).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"),
+    )

@@ -120,3 +120,23 @@ def find_words(column: pa.Array, lower: bool = False, slice_bytes: int = SLICE_B
         total = np.concatenate([np.zeros(1, np.uint64), np.cumsum((_BYTE_LOWER if lower else _BYTE)[data] * up[:-1])])
         names = mix((total[end] - total[start]) * down[start])
         yield Words(rows, data, at, start, end, np.searchsorted(start, at), names)
+
+
+def lookup(table: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Where each value stands in a sorted array, -1 if nowhere."""
+    if not len(table):
+        return np.full(len(values), -1)
+    at = np.searchsorted(table, values)
+    at[at == len(table)] = 0
+    return np.where(table[at] == values, at, -1)
+
+
+def per_text(first: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Sums of word values over each text."""
+    total = np.concatenate([[0], np.cumsum(values)])
+    return total[first[1:]] - total[first[:-1]]
+
+
+def signed(names: np.ndarray) -> np.ndarray:
+    """Hashes as Spark's bigint."""
+    return names.view(np.int64)
