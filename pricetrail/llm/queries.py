@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pricetrail.llm.byte_bpe import decode, encode, read_ranks
 from pricetrail.llm.exact_dedup import dedupe_exact
 from pricetrail.llm.mixing import mix_sources
+from pricetrail.llm.quality import judge_quality
 from pricetrail.llm.secrets import find_secrets
 from pricetrail.llm.toxicity import learn_toxicity, score_toxicity
 from pricetrail.llm.url_rules import apply_url_rules
@@ -111,3 +112,8 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         "score",
         (F.col("score") >= 0.3).cast("int").alias("predicted"),
     )
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text statistics of each document, and whether it is good enough to train on."""
+    return judge_quality(table(spark, tables_dir, "documents"))
