@@ -10,6 +10,7 @@ from pricetrail.llm.exact_dedup import dedupe_exact
 from pricetrail.llm.mixing import mix_sources
 from pricetrail.llm.quality import judge_quality
 from pricetrail.llm.secrets import find_secrets
+from pricetrail.llm.substring_dedup import remove_repeated_passages
 from pricetrail.llm.toxicity import learn_toxicity, score_toxicity
 from pricetrail.llm.url_rules import apply_url_rules
 from pricetrail.session import prepare
@@ -117,3 +118,9 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text statistics of each document, and whether it is good enough to train on."""
     return judge_quality(table(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document stands elsewhere too, and a digest of what is left."""
+    found = remove_repeated_passages(table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
