@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pricetrail.llm.byte_bpe import decode, encode, read_ranks
 from pricetrail.llm.exact_dedup import dedupe_exact
 from pricetrail.llm.mixing import mix_sources
+from pricetrail.llm.personal_data import find_personal_data
 from pricetrail.llm.quality import judge_quality
 from pricetrail.llm.secrets import find_secrets
 from pricetrail.llm.substring_dedup import remove_repeated_passages
@@ -124,3 +125,14 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document stands elsewhere too, and a digest of what is left."""
     found = remove_repeated_passages(table(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where documents hold personal data or terms that reveal it."""
+    found = find_personal_data(table(spark, tables_dir, "documents"))
+    return found.select(
+        "doc_id",
+        *(count_kind(F.col("base"), k).alias(f"n_{k}") for k in ("email", "ip", "card", "phone")),
+        F.sha2(span_list(F.col("base")), 256).alias("base_sha256"),
+        span_list(F.concat("base", "terms")).alias("spans"),
+    )
