@@ -75,8 +75,8 @@ def dedupe_exact(
 ) -> DataFrame:
     """Groups of documents with identical texts; the largest id of a group stays.
 
-    Returns one row per input row: the id, `keep_id` and `keep_at` (id and locator
-    of the row that stays), `group_size`, `kept`, and `digest`. `locator` says where
+    Returns one row per input row: the id and locator (`at`), `keep_id` and `keep_at`
+    (those of the row that stays), `group_size`, `kept`, and `digest`. `locator` says where
     a row's text lies, such as file and row number; it also settles ties between
     rows that repeat an id, so that just one of them stays. Without it the id
     serves, and rows repeating the staying id all count as kept.
@@ -110,6 +110,7 @@ def dedupe_exact(
         found = found.join(clashes, "digest", "left_anti").unionByName(told_apart)
     return found.select(
         F.col("place.id").alias(id_col),
+        "place.at",
         F.col("keep.id").alias("keep_id"),
         F.col("keep.at").alias("keep_at"),
         F.col("copies").alias("group_size"),

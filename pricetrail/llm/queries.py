@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pricetrail.llm.byte_bpe import decode, encode, read_ranks
 from pricetrail.llm.exact_dedup import dedupe_exact
 from pricetrail.llm.mixing import mix_sources
+from pricetrail.llm.near_dedup import near_duplicates
 from pricetrail.llm.personal_data import find_personal_data
 from pricetrail.llm.quality import judge_quality
 from pricetrail.llm.secrets import find_secrets
@@ -136,3 +137,8 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(span_list(F.col("base")), 256).alias("base_sha256"),
         span_list(F.concat("base", "terms")).alias("spans"),
     )
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents are the same but for a few words."""
+    return near_duplicates(table(spark, tables_dir, "documents"), shingle=3, percent=90)

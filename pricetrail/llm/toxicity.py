@@ -188,3 +188,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
     ship_package(docs.sparkSession)
     score = 1 / (1 + F.exp(-(F.lit(model.slope) * F.col("ratio") + F.lit(model.offset))))
     return log_ratios(docs, model, [id_col], text_col).select(id_col, score.alias("score"), "ratio")
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3, text_col: str = "text") -> DataFrame:
+    """The rows of `docs` whose text scores below `threshold`, unchanged."""
+    ship_package(docs.sparkSession)
+    score = 1 / (1 + F.exp(-(F.lit(model.slope) * F.col("ratio") + F.lit(model.offset))))
+    return log_ratios(docs, model, docs.columns, text_col).filter(score < threshold).drop("ratio")
