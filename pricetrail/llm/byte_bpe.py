@@ -21,7 +21,7 @@ from pricetrail.session import ship_package
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Text whose words share one dictionary while they travel.
-BLOCK_BYTES = 1 << 24
+BLOCK_BYTES = 1 << 23
 
 _POWERS = _Powers(0x5851F42D4C957F2D)
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)

@@ -17,7 +17,7 @@ def word_count(text: Column) -> Column:
 
 def plain_share(text: Column) -> Column:
     """A simple document quality between 0.1 and 1: how much of the text is not markup symbols."""
-    plain = F.length(F.translate(text, SYMBOLS, "")) / F.length(text)
+    plain = F.length(F.translate(text, SYMBOLS, "")) / F.nullif(F.length(text), F.lit(0))
     return F.greatest(F.coalesce(plain, F.lit(1.0)), F.lit(0.1))
 
 

@@ -17,6 +17,8 @@ from pricetrail.session import ship_package
 #: Bits of the filters that name common shingles and documents to compare: 2 MB and 16 MB, whatever the corpus.
 COMMON_BITS = 24
 CHOSEN_BITS = 27
+#: Prefixes hold so many bits of a shingle's name; chance matches only mean one more comparison.
+TOKEN_BITS = 40
 #: A shingle is common when its slot has this many times the usual load, and this many more.
 COMMON_TIMES, COMMON_MORE = 4, 64
 #: Token lists use so many different leaders for the first links.
@@ -100,7 +102,8 @@ class PrefixJoin:
                     late = _is_set(common.value, _slots(s, COMMON_BITS))
                     sizes.append(len(s))
                     names.append((int(mix(s).sum()), int(mix(s ^ np.uint64(0x5BD1E995)).sum())))
-                    first.append(signed(np.concatenate([s[~late], s[late]])[: prefix_length(len(s), percent)]))
+                    ordered = np.concatenate([s[~late], s[late]])[: prefix_length(len(s), percent)]
+                    first.append(signed(ordered >> np.uint64(64 - TOKEN_BITS)))
                 ends = np.cumsum([0] + [len(f) for f in first]).astype(np.int32)
                 name = np.array(names, np.uint64).reshape(-1, 2).view(np.int64)
                 flat = np.concatenate(first) if first else np.zeros(0, np.int64)
@@ -140,7 +143,7 @@ class PrefixJoin:
                 yield batch.select([0, 1]).filter(pa.array(similar, pa.bool_()))
 
         full = self.rows.select("id", slot.alias("slot"), "text").mapInArrow(full_sets, "id long, full binary")
-        full = settle(full.dropDuplicates(["id"]), "sets_to_compare")
+        full = settle(full, "sets_to_compare")
         sides = pairs.join(full.select(F.col("id").alias("a"), F.col("full").alias("x")), "a").join(
             full.select(F.col("id").alias("b"), F.col("full").alias("y")), "b"
         )
@@ -150,6 +153,11 @@ class PrefixJoin:
         """Sets of these sizes can be similar."""
         return 100 * F.least(n, m) >= self.percent * F.greatest(n, m)
 
+    def shared_needed(self, n: Column, m: Column) -> Column:
+        """So many shingles must two prefixes share: what is missing may follow only one of them."""
+        after = [size - F.floor(size * (100 - self.percent) / 100) - 1 for size in (n, m)]
+        return (n + m) * self.percent / (100.0 + self.percent) - F.greatest(*after) - 1
+
 
 def near_duplicates(
     docs: DataFrame, shingle: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
@@ -182,13 +190,21 @@ def near_duplicates(
     inner = single.join(groups.filter("members > 1").select("group", "leader"), "group").select(
         F.col("id").alias("a"), F.col("leader").alias("b")
     )
-    tokens = groups.select("group", "n", "leader", F.explode("prefix").alias("token"))
-    lists = tokens.groupBy("token").agg(
-        F.count("*").alias("size"),
-        F.min(F.struct(F.xxhash64("leader", F.pmod("token", F.lit(LEADERS))), "leader", "n")).alias("first"),
+    tokens = groups.select("leader", "n", F.explode("prefix").alias("token"))
+    twice = tokens.groupBy("token").agg(F.count("*").alias("size")).filter("size > 1").select("token")
+    tokens = settle(tokens.join(twice, "token", "left_semi"), "shared_tokens")
+    first = F.min(F.struct(F.xxhash64("leader", F.pmod("token", F.lit(LEADERS))), F.col("leader").alias("b"), "n")).alias("first")
+    outer = (
+        tokens.join(tokens.groupBy("token").agg(first), "token")
+        .filter(join.close(F.col("n"), F.col("first.n")) & (F.col("leader") != F.col("first.b")))
+        .select(F.col("leader").alias("a"), "first.b")
+        .distinct()
     )
-    tokens = settle(tokens.join(lists.filter("size > 1").drop("size"), "token"), "shared_tokens")
-    outer = tokens.filter(join.close(F.col("n"), F.col("first.n"))).select(F.col("leader").alias("a"), F.col("first.leader").alias("b"))
+    for side in ("a", "b"):
+        columns = [F.col("leader").alias(side), F.col("n").alias(f"n_{side}"), F.col("prefix").alias(f"prefix_{side}")]
+        outer = outer.join(groups.select(columns), side)
+    shared = F.size(F.array_intersect("prefix_a", "prefix_b"))
+    outer = outer.filter(shared >= join.shared_needed(F.col("n_a"), F.col("n_b"))).select("a", "b")
     links = join.verified(inner.union(outer).filter("a <> b").distinct())
     known = components(links)
 
@@ -197,18 +213,17 @@ def near_duplicates(
         "group", "n", "id", F.coalesce("component", "id").alias("component")
     )
     member = settle(member, "set_components")
-    cells = member.groupBy("group", "n", "component").agg(F.count("*").alias("members"))
-    cells = tokens.select("group", "token").join(cells.drop("members"), "group").withColumn("reach", F.col("n") - F.floor(F.col("n") * (100 - percent) / 100) - 1)
+    cells = member.select("group", "n", "component").distinct().join(groups.select("group", "leader"), "group")
+    cells = tokens.select("leader", "token").join(cells, "leader").drop("leader")
     mixed = cells.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
     cells = settle(cells.join(mixed.select("token"), "token", "left_semi"), "open_cells")
     x, y = cells.alias("x"), cells.alias("y")
     meet = (F.col("x.token") == F.col("y.token")) & (F.col("x.component") < F.col("y.component"))
-    need = (F.col("x.n") + F.col("y.n")) * percent / (100.0 + percent)
     pairs = (
         x.join(y, meet & join.close(F.col("x.n"), F.col("y.n")))
         .groupBy("x.group", "x.component", "y.group", "y.component")
-        .agg(F.count("*").alias("shared"), F.first(need - F.greatest("x.reach", "y.reach")).alias("least"))
-        .filter("shared >= least - 1e-6")
+        .agg(F.count("*").alias("shared"), F.first(join.shared_needed(F.col("x.n"), F.col("y.n"))).alias("least"))
+        .filter("shared >= least")
         .toDF("group", "component", "other_group", "other_component", "shared", "least")
     )
     same_group = member.join(groups.filter("members > 1").select("group"), "group", "left_semi").select("group", "component").distinct()
