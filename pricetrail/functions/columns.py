@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from pricetrail import site
 from pricetrail.schemas import MONEY
 
-# Largest integer a double holds exactly; below it a double division is correctly rounded.
-_EXACT_DOUBLE_INT = 2**53
 
 
 def _c(col: str | Column) -> Column:
@@ -77,19 +75,13 @@ def money_cents(col: str | Column) -> Column:
 def discount_percent(original: str | Column, price: str | Column) -> Column:
     """Real discount in percent, rounded to two decimals by the value's exact binary form.
 
-    Null unless original > price. The quotient is the double nearest to the exact
-    value (integer cents divided in double precision while both fit exactly, else
-    a wide decimal division), rounded half-to-even on exact ties only.
+    Null unless original > price. The quotient is computed in wide decimals, which
+    hold every price, and taken as the nearest double, rounded half-to-even on exact
+    ties only.
     """
     o, p = _c(original), _c(price)
-    num = (money_cents(o) - money_cents(p)) * F.lit(100)
-    den = money_cents(o)
-    exact_double = F.when(
-        (num < F.lit(_EXACT_DOUBLE_INT)) & (den < F.lit(_EXACT_DOUBLE_INT)),
-        num.cast("double") / den.cast("double"),
-    ).otherwise(
-        ((o - p).cast("decimal(38,2)") * F.lit(100) / o.cast("decimal(38,2)")).cast("double")
-    )
+    gap = ((o - p) * F.lit(10_000)).cast("decimal(21,0)")
+    exact_double = (gap / F.nullif((o * F.lit(100)).cast("decimal(18,0)"), F.lit(0).cast("decimal(18,0)"))).cast("double")
     rounded = F.regexp_replace(F.format_number(exact_double, 2), ",", "").cast("double")
     return F.when(o.isNotNull() & (o > p), rounded)
 
@@ -128,7 +120,7 @@ def round_tenths_half_up(numerator: Column, denominator: Column) -> Column:
     """
     n = numerator.cast("decimal(38,0)")
     d = denominator.cast("decimal(38,0)")
-    mag = F.floor((F.abs(n) * 2 + d) / (d * 2))
+    mag = F.call_function("div", F.abs(n) * 2 + d, F.nullif(d * 2, F.lit(0)))
     return F.when(d != 0, F.signum(n) * mag / F.lit(10.0))
 
 

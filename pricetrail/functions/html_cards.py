@@ -17,6 +17,7 @@ import gc
 import re
 from collections.abc import Iterator
 from html import unescape
+from html.entities import html5
 
 import pyarrow as pa
 
@@ -113,6 +114,7 @@ _TOKEN = re.compile(
     re.S,
 )
 _ATTR = re.compile(r"""([^\s"'>/=][^\s"'>/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+_BARE_REFERENCE = re.compile(r"&([A-Za-z][A-Za-z0-9]*+)(?!;)(=?)")
 _RAW_END = {tag: re.compile(rf"</{tag}[\s/>]", re.I) for tag in RAW_TEXT_TAGS}
 
 
@@ -164,6 +166,11 @@ class _TreeBuilder:
             self.stack[-1].children.append(unescape(data) if "&" in data else data)
 
 
+def _attribute_text(value: str) -> str:
+    """Decode character references; in an attribute `&name` without `;` before `=` or more letters is text."""
+    return unescape(_BARE_REFERENCE.sub(lambda m: m[0] if m[1] in html5 and not m[2] else "&amp;" + m[0][1:], value))
+
+
 def _class_tokens(raw: str) -> frozenset[str]:
     if not raw or "class" not in raw.lower():
         return frozenset()
@@ -185,7 +192,7 @@ def _attributes(raw: str) -> dict[str, str | None]:
             value = m.group(3)
         if value is None:
             value = m.group(4)
-        attrs[name] = unescape(value) if value and "&" in value else ("" if value is None and "=" in m.group(0) else value)
+        attrs[name] = _attribute_text(value) if value and "&" in value else ("" if value is None and "=" in m.group(0) else value)
     return attrs
 
 

@@ -222,4 +222,8 @@ def run_pipeline(
         if history_path is None:
             history_path = new_output_path(captures.sparkSession, "history")
         new_history = write_and_reload(captures.sparkSession, col.merged_history(history), history_path)
-    return PipelineResult(col.promotions, col.summaries(history), new_history, sample)
+    summaries = col.summaries(history)
+    if not persist:
+        unknown = {c: F.lit(None).cast("bigint") for c in ("inserted", "duplicates", "rows_written")}
+        summaries = summaries.withColumns({**unknown, "persisted": F.lit(False)})
+    return PipelineResult(col.promotions, summaries, new_history, sample)

@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 BROADCAST_MAX_ROWS = 200_000
 
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -23,7 +23,7 @@ def ship_package(spark: SparkSession) -> None:
     `addPyFile`, which Spark distributes to every executor.
     """
     sc = spark.sparkContext
-    key = id(sc._jsc)
+    key = sc.applicationId
     if key in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))

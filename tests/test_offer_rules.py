@@ -215,3 +215,18 @@ def test_typed_offers_apply_offsets(spark):
     r = L.typed_offers(df).collect()[0]
     assert r["collected_at"] == dt.datetime(2026, 1, 5, 3, 2)
     assert r["price"] == Decimal("10.00")
+
+
+def test_discounts_and_rounding_are_exact_at_any_size(spark):
+    prices = [("1234567890123456.00", "1234567890123400.00"), ("9999999999999999.99", "0.01"), ("200.00", "199.99")]
+    rows = spark.createDataFrame([tuple(map(Decimal, p)) for p in prices], "o decimal(18,2), p decimal(18,2)")
+    assert [r[0] for r in rows.select(C.discount_percent("o", "p")).collect()] == [0.0, 100.0, 0.01]
+    spread = C.round_tenths_half_up(F.lit((1000003 - 666502) * 1000), F.lit(1000003))
+    mean = C.round_tenths_half_up(F.lit(3004999999), F.lit(10_000_000))
+    assert tuple(spark.range(1).select(spread, mean).first()) == (33.3, 30.0)
+
+
+def test_link_parameters_that_look_like_entities_stay():
+    from pricetrail.functions.html_cards import _attribute_text
+
+    assert _attribute_text("/p?a=1&currency=BRL&section=2&copy=3&amp;b=4") == "/p?a=1&currency=BRL&section=2&copy=3&b=4"
