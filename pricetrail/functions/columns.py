@@ -51,10 +51,10 @@ def seller(seller_text: str | Column) -> Column:
 
 
 def image_url(data_src: str | Column, src: str | Column) -> Column:
-    """Non-empty `data-src`, else `src`; a `data:` URI gives null with no second try."""
+    """Non-empty `data-src`, else `src`; an empty value or a `data:` URI gives null with no second try."""
     ds, sr = _c(data_src), _c(src)
     chosen = F.when(ds.isNotNull() & (ds != ""), ds).otherwise(sr)
-    return F.when(chosen.startswith("data:"), F.lit(None).cast("string")).otherwise(chosen)
+    return F.when((chosen != "") & ~chosen.startswith("data:"), chosen)
 
 
 def _badge(text: Column) -> Column:

@@ -48,11 +48,20 @@ CLOSES_SIBLING = {
     "th": ("td", "th"),
     "a": ("a",),
 }
-# Elements that bound the search for an open sibling to close.
+# Elements that bound the search for an open sibling to close. List entries look past a <div>.
 SCOPE_TAGS = frozenset("ul ol table html body td th div".split())
-
-
-_CLASS_ATTR = re.compile(r"""(?:^|\s)class\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+LIST_SCOPE_TAGS = SCOPE_TAGS - {"div"}
+LIST_ENTRY_TAGS = frozenset(["li", "dt", "dd"])
+# Block elements: an end tag of any other element never reaches past an open one of these.
+BLOCK_TAGS = CLOSES_P | frozenset(
+    (
+        "article body button caption center colgroup head html iframe noscript object search select "
+        "summary tbody td template textarea tfoot th thead title tr"
+    ).split()
+)
+# An end tag of a block element reaches as far as the innermost open one of these.
+BLOCK_SCOPE_TAGS = frozenset("caption html object table td template th".split())
+TABLE_PART_TAGS = frozenset("caption colgroup table tbody td tfoot th thead tr".split())
 
 
 class Element:
@@ -61,13 +70,13 @@ class Element:
     def __init__(self, tag: str, raw: str, parent: Element | None):
         self.tag = tag
         self._raw = raw
-        self._attrs: dict[str, str | None] | None = None
+        self._attrs: dict[str, str] | None = None
         self.classes = _class_tokens(raw)
         self.children: list[Element | str] = []
         self.parent = parent
 
     @property
-    def attrs(self) -> dict[str, str | None]:
+    def attrs(self) -> dict[str, str]:
         """Attributes, parsed on first use (most elements are only tested for their class)."""
         if self._attrs is None:
             self._attrs = _attributes(self._raw) if self._raw else {}
@@ -106,14 +115,17 @@ class Element:
         return False
 
 
+# A quote right after `=` opens a quoted value; anywhere else it is an ordinary character.
+_VALUE = r"""\s*+=\s*+(?:"([^"]*+)(?:"|\Z)|'([^']*+)(?:'|\Z)|([^\s>"'][^\s>]*+)?+)"""
+_ATTR = re.compile(rf"([^\s/>][^\s/>=]*+)(?:{_VALUE})?+")
+_ANY_ATTR = re.sub(r"\((?=\[)", "(?:", _ATTR.pattern)
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<[!?][^>]*(?:>|\Z)"
     r"|</([A-Za-z][^\s/>]*)[^>]*(?:>|\Z)"
-    r"|<([A-Za-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>",
+    rf"|<([A-Za-z][^\s/>]*+)((?:[\s/]++|{_ANY_ATTR})*+)(>?)",
     re.S,
 )
-_ATTR = re.compile(r"""([^\s"'>/=][^\s"'>/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 _BARE_REFERENCE = re.compile(r"&([A-Za-z][A-Za-z0-9]*+)(?!;)(=?)")
 _RAW_END = {tag: re.compile(rf"</{tag}[\s/>]", re.I) for tag in RAW_TEXT_TAGS}
 
@@ -128,23 +140,24 @@ class _TreeBuilder:
     def _close_through(self, index: int) -> None:
         del self.stack[index:]
 
-    def _find_open(self, tags: tuple[str, ...] | frozenset[str], scoped: bool) -> int:
+    def _find_open(self, tags: tuple[str, ...], scope: frozenset[str]) -> int:
+        """The innermost open element of `tags`, unless an element of `scope` lies inside it."""
         for i in range(len(self.stack) - 1, 0, -1):
             tag = self.stack[i].tag
             if tag in tags:
                 return i
-            if scoped and tag in SCOPE_TAGS:
+            if tag in scope:
                 return -1
         return -1
 
     def start(self, tag: str, raw: str) -> Element:
         if tag in CLOSES_P:
-            i = self._find_open(("p",), scoped=True)
+            i = self._find_open(("p",), SCOPE_TAGS)
             if i > 0:
                 self._close_through(i)
         sib = CLOSES_SIBLING.get(tag)
         if sib:
-            i = self._find_open(sib, scoped=True)
+            i = self._find_open(sib, LIST_SCOPE_TAGS if tag in LIST_ENTRY_TAGS else SCOPE_TAGS)
             if i > 0:
                 self._close_through(i)
         parent = self.stack[-1]
@@ -157,7 +170,12 @@ class _TreeBuilder:
         return el
 
     def end(self, tag: str) -> None:
-        i = self._find_open((tag,), scoped=False)
+        """Close the element that an end tag names; one without a matching open element is ignored."""
+        if tag in TABLE_PART_TAGS:
+            scope = frozenset(["table", "template"])
+        else:
+            scope = BLOCK_SCOPE_TAGS if tag in BLOCK_TAGS else BLOCK_TAGS
+        i = self._find_open((tag,), scope)
         if i > 0:
             self._close_through(i)
 
@@ -174,25 +192,19 @@ def _attribute_text(value: str) -> str:
 def _class_tokens(raw: str) -> frozenset[str]:
     if not raw or "class" not in raw.lower():
         return frozenset()
-    m = _CLASS_ATTR.search(raw)
-    if m is None:
-        return frozenset()
-    value = next(v for v in m.groups() if v is not None)
-    return frozenset((unescape(value) if "&" in value else value).split())
-
-
-def _attributes(raw: str) -> dict[str, str | None]:
-    attrs: dict[str, str | None] = {}
-    for m in _ATTR.finditer(raw):
-        name = m.group(1).lower()
-        if name in attrs:
-            continue
-        value = m.group(2)
-        if value is None:
-            value = m.group(3)
-        if value is None:
-            value = m.group(4)
-        attrs[name] = _attribute_text(value) if value and "&" in value else ("" if value is None and "=" in m.group(0) else value)
+    for name, double, single, bare in _ATTR.findall(raw):
+        if name.lower() == "class":
+            value = double or single or bare
+            return frozenset((unescape(value) if "&" in value else value).split())
+    return frozenset()
+
+
+def _attributes(raw: str) -> dict[str, str]:
+    """Attribute values by lower-case name; the first of a repeated name counts."""
+    attrs: dict[str, str] = {}
+    for name, double, single, bare in _ATTR.findall(raw):
+        value = double or single or bare
+        attrs.setdefault(name.lower(), _attribute_text(value) if "&" in value else value)
     return attrs
 
 
@@ -216,7 +228,7 @@ def build(html: str, card_token: str = DEFAULT_SELECTORS.card) -> _TreeBuilder:
         end_tag, start_tag = m.group(1), m.group(2)
         if end_tag is not None:
             builder.end(end_tag.lower())
-        elif start_tag is not None:
+        elif start_tag is not None and m.group(4):  # a tag cut off by the page's end is none
             tag = start_tag.lower()
             builder.start(tag, m.group(3))
             if tag in RAW_TEXT_TAGS:

@@ -8,12 +8,9 @@ one after another. It is slow and simple on purpose.
 from __future__ import annotations
 
 import re
-from decimal import Decimal, InvalidOperation
+from decimal import Decimal
 from fractions import Fraction
 
-CATALOGUE = re.compile(r"/p/(MLB[0-9]+)")
-LISTING = re.compile(r"(MLB-[0-9]{6,})")
-CATEGORY = re.compile(r"[?&]category=(MLB[0-9]+)")
 MARKERS = (
     "account-verification",
     "suspicious-traffic",
@@ -23,50 +20,31 @@ MARKERS = (
 
 
 def price(fraction, cents):
-    if fraction is None:
-        return None
-    digits = "".join(ch for ch in fraction if "0" <= ch <= "9")
-    if not digits:
-        return None
-    c = "".join(ch for ch in (cents or "") if "0" <= ch <= "9") or "00"
-    c = (c + "00")[:2]
-    try:
-        value = Decimal(f"{digits}.{c}")
-    except InvalidOperation:
-        return None
-    if len(digits.lstrip("0")) > 16:
-        return None
-    return value
+    """The amount in cents is one number: all digits of the fraction, then two of the cents."""
+    whole = re.findall("[0-9]", fraction or "")
+    total = int("".join(whole + (re.findall("[0-9]", cents or "") + ["0", "0"])[:2]))
+    return Decimal(total).scaleb(-2) if whole and total < 10**18 else None
 
 
 def item_id(url):
-    if url is None:
-        return None
-    m = CATALOGUE.search(url)
-    if m:
-        return m.group(1)
-    m = LISTING.search(url)
-    return m.group(1) if m else None
+    """Catalogue ids win over listing ids, wherever they stand."""
+    ids = re.findall("/p/(MLB[0-9]+)", url or "") + re.findall("MLB-[0-9]{6,}", url or "")
+    return ids[0] if ids else None
 
 
 def seller(text):
-    if text is not None and text.lower().startswith("por "):
-        return text[4:].strip() or None
-    return text
+    prefixed = re.fullmatch("por (.*)", text or "", re.I | re.S)
+    return (prefixed[1].strip() or None) if prefixed else text
 
 
 def image(data_src, src):
-    chosen = data_src if data_src else src
-    if chosen is not None and chosen.startswith("data:"):
-        return None
-    return chosen
+    chosen = data_src or src or "data:"
+    return None if chosen.startswith("data:") else chosen
 
 
-def badge(highlight, countdown):
-    for t in (highlight, countdown):
-        if t and "OFERTA" in t.upper():
-            return " ".join(t.upper().split())
-    return None
+def badge(*texts):
+    offers = [" ".join(t.upper().split()) for t in texts if t and "OFERTA" in t.upper()]
+    return offers[0] if offers else None
 
 
 def discount(original, current):
@@ -81,11 +59,9 @@ def key(item, p):
 
 
 def category(source, names):
-    m = CATEGORY.search(source or "")
-    if not m:
-        return "GERAL", "Ofertas (geral)"
-    cid = m.group(1)
-    return cid, names.get(cid, cid)
+    parameters = re.split("[?&]", source or "")[1:]
+    ids = [m[1] for m in (re.match("category=(MLB[0-9]+)", p) for p in parameters) if m]
+    return (ids[0], names.get(ids[0], ids[0])) if ids else ("GERAL", "Ofertas (geral)")
 
 
 def offers_from_cards(cards, names):

@@ -5,7 +5,9 @@ import pytest
 
 import reference_tree
 from conftest import tables_dir
+from pricetrail.functions import html_cards
 from pricetrail.functions.html_cards import page_cards
+from pricetrail.schemas import CARD_FIELDS
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -19,20 +21,68 @@ def test_same_cards_as_stdlib_reference_on_every_page(scale):
         assert page_cards(html) == reference_tree.page_cards(html), cid
 
 
-# Made-up markup fragments exercising the tokenizer's corners.
+# Made-up markup fragments with the fields that each card must give.
 FRAGMENTS = [
-    '<div class="poly-card"><A CLASS="poly-component__title" HREF="/p/MLB1?a=1&amp;b=2">Título &lt;ok&gt;</A></div>',
-    "<div class='poly-card'><a class=poly-component__title href=/p/MLB2>Sem aspas</a></div>",
-    '<div class="poly-card"><img class="poly-component__picture" data-src="" src="x.webp"><img src="y"></div>',
-    '<div class="poly-card"><span class="poly-component__seller">Por <b>Loja</b><!-- c --> Boa</span></div>',
-    '<div class="x poly-card y"><p>um<p>dois<a class="poly-component__title" href="/p/MLB3">t</a></div>',
-    '<div class="poly-card"><script>document.write("<div class=poly-card>")</script><style>.a{}</style></div>',
-    '<div class="poly-card"><span class="poly-component__highlight"> OFERTA  DO DIA </span></div>',
-    '<ul><li><div class="poly-card">a<li><div class="poly-card">b</ul>',
-    '<div class="poly-card" class="other"><a class="poly-component__title" href="/p/MLB4" href="/p/MLB5">t</a></div>',
+    (
+        '<div class="poly-card"><A CLASS="poly-component__title" HREF="/p/MLB1?a=1&amp;b=2">Título &lt;ok&gt;</A></div>',
+        [{"title": "Título <ok>", "url": "/p/MLB1?a=1&b=2"}],
+    ),
+    (
+        "<div class='poly-card'><a class=poly-component__title href=/p/MLB2>Sem aspas</a></div>",
+        [{"title": "Sem aspas", "url": "/p/MLB2"}],
+    ),
+    (
+        '<div class="poly-card"><img class="poly-component__picture" data-src="" src="x.webp"><img src="y"></div>',
+        [{"image_data_src": "", "image_src": "x.webp"}],
+    ),
+    (
+        '<div class="poly-card"><span class="poly-component__seller">Por <b>Loja</b><!-- c --> Boa</span></div>',
+        [{"seller_text": "Por Loja Boa"}],
+    ),
+    (
+        '<div class="x poly-card y"><p>um<p>dois<a class="poly-component__title" href="/p/MLB3">t</a></div>',
+        [{"title": "t", "url": "/p/MLB3"}],
+    ),
+    ('<div class="poly-card"><script>document.write("<div class=poly-card>")</script><style>.a{}</style></div>', [{}]),
+    (
+        '<ul><li><div class="poly-card">a<li><div class="poly-card"><i class="poly-component__seller">b</i></ul>',
+        [{}, {"seller_text": "b"}],
+    ),
+    (
+        '<div class="poly-card" class="other"><a class="poly-component__title" href="/p/MLB4" href="/p/MLB5">t</a></div>',
+        [{"title": "t", "url": "/p/MLB4"}],
+    ),
+    # A stray quote after a value belongs to the next attribute's name.
+    (
+        '<div class="poly-card""><a class="poly-component__title" href="/p/MLB6">t</a></div><div class="poly-card"></div>',
+        [{"title": "t", "url": "/p/MLB6"}, {}],
+    ),
+    ("""<div class="poly-card"><img class="poly-component__picture" alt=L'Oreal src="z.webp"></div>""", [{"image_src": "z.webp"}]),
+    ('<div class="poly-card"><img alt="a class=poly-component__picture" src="no.webp"></div>', [{}]),
+    # An end tag inside a card does not close an element around the card.
+    (
+        '<span><div class="poly-card"></span><i class="poly-component__seller">Por Sul</i></div></span>',
+        [{"seller_text": "Por Sul"}],
+    ),
+    (
+        '<div class="poly-card"><a class="poly-component__title" href="/p/MLB7?x=1&currency=BRL&region=sul">t</a></div>',
+        [{"title": "t", "url": "/p/MLB7?x=1&currency=BRL&region=sul"}],
+    ),
 ]
 
 
-@pytest.mark.parametrize("html", FRAGMENTS)
-def test_same_cards_on_fragments(html):
-    assert page_cards(html) == reference_tree.page_cards(html)
+@pytest.mark.parametrize("html,expected", FRAGMENTS)
+def test_cards_of_fragments(html, expected):
+    cards = [dict(zip(CARD_FIELDS, fields)) for _, fields in page_cards(html)]
+    assert [{k: v for k, v in card.items() if v is not None} for card in cards] == expected
+
+
+def test_a_card_that_fails_leaves_the_others(monkeypatch):
+    def fail_on_second(card, selectors, read=html_cards.card_fields):
+        if card.text() == "dois":
+            raise ValueError("unreadable card")
+        return read(card, selectors)
+
+    monkeypatch.setattr(html_cards, "card_fields", fail_on_second)
+    cards = page_cards("".join(f'<div class="poly-card">{word}</div>' for word in ("um", "dois", "tres")))
+    assert [position for position, _ in cards] == [0, 2]

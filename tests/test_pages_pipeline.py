@@ -50,9 +50,9 @@ def page(*cards):
 
 def test_page_cards_edge_cases():
     html = page(
-        card("MLB111111", "999,90", "1.299,90", seller="Por Loja Um"),
-        card("MLB-2222222", "150", "300"),
-        '<li><div class="poly-card"><span class="poly-component__seller">Sem titulo</span></div></li>',
+        card("MLB710345", "74,50", "1.120,05", seller="Por Casa Azul"),
+        card("MLB-8812345", "63", "91"),
+        '<li><div class="poly-card"><img class="poly-component__picture" src="/i/9.webp"></div></li>',
         '<li><div class="poly-card--grid-card"><a class="poly-component__title" href="/p/MLB3">z</a></div></li>',
         '<li><div class="poly-card"><a class="poly-component__title" href="/p/MLB444444">'
         "\n  Fone <b>Bluetooth</b>&nbsp;&amp; Cabo \u00a0 </a>"
@@ -62,12 +62,12 @@ def test_page_cards_edge_cases():
     cards = page_cards(html)
     assert [pos for pos, _ in cards] == [0, 1, 2, 3]
     fields = [dict(zip(schemas.CARD_FIELDS, f)) for _, f in cards]
-    assert fields[0]["title"] == "Produto MLB111111"
-    assert fields[0]["price_fraction"] == "999" and fields[0]["price_cents"] == "90"
-    assert fields[0]["previous_fraction"] == "1.299" and fields[0]["previous_cents"] == "90"
-    assert fields[0]["seller_text"] == "Por Loja Um"
-    assert fields[1]["url"] == "https://shop.example/MLB-2222222-x" and fields[1]["price_cents"] is None
-    assert fields[2]["title"] is None and fields[2]["seller_text"] == "Sem titulo"
+    assert fields[0]["title"] == "Produto MLB710345"
+    assert fields[0]["price_fraction"] == "74" and fields[0]["price_cents"] == "50"
+    assert fields[0]["previous_fraction"] == "1.120" and fields[0]["previous_cents"] == "05"
+    assert fields[0]["seller_text"] == "Por Casa Azul"
+    assert fields[1]["url"] == "https://shop.example/MLB-8812345-x" and fields[1]["price_cents"] is None
+    assert fields[2]["title"] is None and fields[2]["image_src"] == "/i/9.webp"
     assert fields[3]["title"] == "Fone Bluetooth & Cabo"
     assert fields[3]["seller_text"] == "POR  Loja Dois R$ 1.000"
     assert fields[3]["price_fraction"] == "R$ 1.000"
