@@ -14,7 +14,7 @@ two always travel together as a struct so ties never depend on partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail import schemas
@@ -102,8 +102,8 @@ def merge_counts(rows: DataFrame, history: DataFrame) -> DataFrame:
     per_key = rows.groupBy("execution_id", "merge_at", "dedupe_key").agg(
         F.count(F.lit(1)).alias("_n")
     )
-    first = F.min(merge_order()).over(Window.partitionBy("dedupe_key"))
-    keyed = per_key.withColumn("_first", first)
+    # A key in most batches is reduced before the shuffle; the join back can be split.
+    keyed = per_key.join(per_key.groupBy("dedupe_key").agg(F.min(merge_order()).alias("_first")), "dedupe_key")
     found = history_keys_among(history, per_key.select("dedupe_key").distinct()).withColumn(
         "_hit", F.lit(True)
     )

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricetrail import site
+from pricetrail import schemas, site
+from pricetrail.functions.columns import utc_date
 from pricetrail.operators.common import broadcast_if_small
 
 PAGE_KEY = ["execution_id", "source_idx", "page"]
@@ -364,3 +365,27 @@ def run_reconciliation(requests: DataFrame, captures: DataFrame, staged: DataFra
         F.coalesce("captured_pages", F.lit(0)).cast("bigint").alias("captured_pages"),
         F.coalesce("staged_rows", F.lit(0)).cast("bigint").alias("staged_rows"),
     )
+
+
+def monitor_card_fields(pages: DataFrame, cards: DataFrame) -> DataFrame:
+    """Per day and feed, how often pages have no card and each card field is missing.
+
+    `pages` holds the pages that were split (`capture_id`, `source`, `collected_at`).
+    `previous_share` is the share on the feed's latest earlier day, so a jump shows a
+    changed page layout.
+    """
+    group = ["day", "source"]
+    with_cards = cards.select("capture_id").distinct().withColumn("has_card", F.lit(True))
+    page_counts = pages.join(with_cards, "capture_id", "left").groupBy(utc_date("collected_at").alias("day"), "source").agg(
+        F.lit("card").alias("field"), F.count("*").alias("checked"), F.count_if(F.col("has_card").isNull()).alias("missing")
+    )
+    absent = [F.count_if(F.col(f).isNull() | (F.col(f) == "")).alias(f) for f in schemas.CARD_FIELDS]
+    field_counts = (
+        cards.groupBy(utc_date("collected_at").alias("day"), "source")
+        .agg(F.count("*").alias("checked"), *absent)
+        .unpivot([*group, "checked"], schemas.CARD_FIELDS, "field", "missing")
+        .select(*group, "field", "checked", "missing")
+    )
+    shares = page_counts.unionByName(field_counts).withColumn("missing_share", F.col("missing") / F.col("checked"))
+    before = Window.partitionBy("source", "field").orderBy("day")
+    return shares.withColumn("previous_share", F.lag("missing_share").over(before))

@@ -18,9 +18,10 @@ from pricetrail.operators import cards as K
 from pricetrail.operators import landing as L
 from pricetrail.operators import merge as M
 from pricetrail.operators import reports as P
+from pricetrail.operators import prices
 from pricetrail.operators import runs as R
 from pricetrail.operators.common import broadcast_if_small, max_micros
-from pricetrail.plans.collect import Collection
+from pricetrail.plans.collect import Collection, write_table
 from pricetrail.session import new_output_path, prepare
 from pricetrail.sources import history_store, offers_json
 from pricetrail.sources.tables import Tables
@@ -223,8 +224,6 @@ class StagedMerge:
     """Accepted landed batches, reduced per key, with their merge time and position."""
 
     def __init__(self, t: Tables):
-        from pricetrail.plans.collect import write_table
-
         self.landing = L.Landing(t.staged_text())
         self.accepted = write_table(t.spark, self.landing.accepted_rows(), "accepted_offers")
         self.times = L.batch_merge_times(self.accepted, t.requests())
@@ -241,7 +240,7 @@ def merge_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merges the first accepted batch in merge order; writes the result to a new path."""
     t = _tables(spark, tables_dir)
     s = StagedMerge(t)
-    first = L.merge_positions(s.times).where(F.col("merge_order") == 1).select("execution_id")
+    first = s.times.orderBy("merge_at", "execution_id").limit(1).select("execution_id")
     batch = s.batches().join(broadcast_if_small(first), "execution_id", "left_semi")
     merged = M.replay(s.history, batch)
     return history_store.write_and_reload(spark, merged, new_output_path(spark, "history"))
@@ -410,3 +409,36 @@ def price_drop_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     h = _history(spark, tables_dir)
     cur = P.current_promotions(h, ["title", "category_name", "price", "dedupe_key", "last_seen_at"])
     return P.price_drop_alerts(h, cur)
+
+
+def _sightings(t: Tables) -> DataFrame:
+    return prices.sightings(t.history(), _collection(t, materialize=False).offers, L.Landing(t.staged_text()).accepted_rows())
+
+
+def price_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every item's prices over time, returns to an earlier price included."""
+    return prices.price_timeline(_sightings(_tables(spark, tables_dir)))
+
+
+def verify_claimed_discounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether current items were ever seen at the previous price they claim."""
+    t = _tables(spark, tables_dir)
+    return prices.verify_claimed_discounts(P.current_promotions(t.history(), ["price", "original_price", "last_seen_at"]), _sightings(t))
+
+
+def category_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price level of each category and day against the items' first prices."""
+    return prices.category_price_index(_history(spark, tables_dir))
+
+
+def link_listings_to_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seller listings with the catalogue item that has the same title, to compare prices."""
+    return prices.link_listings_to_catalogue(P.current_promotions(_history(spark, tables_dir), ["title", "price"]))
+
+
+def monitor_card_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often card fields are missing per day and feed, to notice a changed page layout."""
+    c = _collection(_tables(spark, tables_dir), materialize=False)
+    pages = c.requested.where((F.col("status_code") == 200) & F.col("html").isNotNull())
+    cards = write_table(spark, c.cards.select("capture_id", "source", "collected_at", *schemas.CARD_FIELDS), "cards")
+    return R.monitor_card_fields(pages.select("capture_id", "source", "collected_at"), cards)
