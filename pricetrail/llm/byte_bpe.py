@@ -22,6 +22,16 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 #: Text whose words share one dictionary while they travel.
 BLOCK_BYTES = 1 << 23
+#: Words are dealt into so many groups (as a power of two) by their names' first bits.
+GROUP_BITS = 12
+#: Encoded words that a task remembers at a time.
+REMEMBERED_WORDS = 1 << 20
+#: Decoded texts that are handed back to Spark at a time.
+DECODED_ROWS = 500
+#: Bytes of rows that Spark hands to Python at a time: two blocks.
+BATCH_BYTES = 2 * BLOCK_BYTES
+_BETWEEN = b"\xff"  # stands between packed words: no byte of UTF-8 text
+_END = -1  # follows each packed word's ids
 
 _POWERS = _Powers(0x5851F42D4C957F2D)
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
@@ -70,7 +80,7 @@ def split_words(chars: np.ndarray, text_at: np.ndarray) -> np.ndarray:
 
 
 class Block:
-    """Consecutive texts as numbers of their distinct words."""
+    """Consecutive texts as numbers of their distinct words, which are in order of their names."""
 
     def __init__(self, buffer: np.ndarray, at: np.ndarray):
         names, self.parts, counts = [], [], []
@@ -89,7 +99,7 @@ class Block:
             self.parts.append((text, start, end))
             counts.append(np.diff(np.searchsorted(start, text_at)))
         self.counts = np.concatenate(counts)
-        _, self.example, self.numbers = np.unique(np.concatenate(names), return_index=True, return_inverse=True)
+        self.names, self.example, self.numbers = np.unique(np.concatenate(names), return_index=True, return_inverse=True)
 
     def words(self) -> Iterator[str]:
         sizes = np.cumsum([0] + [len(start) for _, start, _ in self.parts])
@@ -110,13 +120,14 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array,
 
 def _distinct_words(batches):
     for number, _, block in _blocks(batches):
-        words = pa.array(block.words(), pa.string())
-        slots = pa.array(np.arange(len(words), dtype=np.int32))
-        for i in range(0, len(words), 50_000):
-            part = words.slice(i, 50_000)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(part), number, np.int64)), slots.slice(i, 50_000), part], ["block", "slot", "word"]
-            )
+        words = [word.encode() for word in block.words()]
+        group = (block.names >> np.uint64(64 - GROUP_BITS)).astype(np.int32)
+        first = np.flatnonzero(np.diff(group, prepend=-1))
+        packed = [_BETWEEN.join(words[i:j]) for i, j in zip(first.tolist(), [*first[1:].tolist(), len(words)])]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.full(len(first), number, np.int64)), pa.array(group[first]), pa.array(packed, pa.binary())],
+            ["block", "group", "words"],
+        )
 
 
 def _positions(batches):
@@ -157,34 +168,39 @@ def encode(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str
     tokens. A null text has no ids, like an empty one; repeated rows are encoded
     each; an empty input gives an empty result; other columns are ignored.
 
-    Blocks of texts send their distinct words, each with its number in the block,
-    through one shuffle that brings equal words together, where each is encoded
-    once. The ids go back to the block and meet the texts' word numbers, in order
-    of position. Memory is bounded by a block, however large the vocabulary.
+    Blocks of texts send their distinct words, packed in groups by name, through one
+    shuffle that brings equal words together, where each is encoded once. The ids go
+    back to the block and meet the texts' word numbers, in order of position. Memory
+    is bounded by a block and by the encoded words that a task remembers: beyond
+    REMEMBERED_WORDS in one group it starts anew, and may encode a word again.
 
     The input must give the same rows in the same order when it is read again, as
     tables in files do.
     """
     spark = docs.sparkSession
     ship_package(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     shared = spark.sparkContext.broadcast(ranks)
 
     def encode_words(batches):
-        encoding, last, packed = _encoding(shared.value), None, b""
+        encoding, last, known = _encoding(shared.value), None, {}
         for batch in batches:
             out = []
-            for word in batch.column("word").to_pylist():
-                if word != last:
-                    last, packed = word, np.array(encoding.encode_ordinary(word), np.int32).tobytes()
-                out.append(packed)
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(out, pa.binary())], ["block", "slot", "tokens"])
+            for group, packed in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+                if group != last or len(known) > REMEMBERED_WORDS:
+                    last, known = group, {}
+                words = packed.split(_BETWEEN)
+                for word in words:
+                    if word not in known:
+                        known[word] = np.array([*encoding.encode_ordinary(word.decode()), _END], np.int32).tobytes()
+                out.append(b"".join(map(known.__getitem__, words)))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(out, pa.binary())], ["block", "group", "tokens"])
 
     def assemble(texts: pa.Table, words: pa.Table) -> pa.Table:
-        tokens = words.column("tokens").combine_chunks()
-        tokens = tokens.chunk(0) if isinstance(tokens, pa.ChunkedArray) else tokens
-        tokens = tokens.take(pa.array(np.argsort(words.column("slot").to_numpy())))
-        data, at = text_bytes_of(tokens)
-        flat, at = data.view(np.int32), at // 4
+        in_order = words.sort_by("group").column("tokens").to_pylist()
+        flat = np.frombuffer(b"".join(in_order), np.int32)
+        ends = np.flatnonzero(flat == _END)
+        starts = np.concatenate([[0], ends + 1])[:-1]
         counts = texts.column("n_words").to_numpy()
         slots = [
             np.frombuffer(pa.decompress(packed, decompressed_size=4 * n, codec="zstd", asbytes=True), np.int32)
@@ -192,33 +208,24 @@ def encode(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str
             if n
         ]
         slots = np.concatenate(slots) if slots else np.zeros(0, np.int32)
-        lengths = np.diff(at)[slots]
-        ids = flat[_ragged(lengths, at[:-1][slots])]
+        lengths = (ends - starts)[slots]
+        ids = flat[_ragged(lengths, starts[slots])]
         ends = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum(counts)])]
         return pa.table({"id": texts.column("id"), "ids": pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids))})
 
     id_type = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     words = (
-        rows.mapInArrow(_distinct_words, "block long, slot int, word string")
-        .repartition("word")
-        .sortWithinPartitions("word")
-        .mapInArrow(encode_words, "block long, slot int, tokens binary")
+        rows.mapInArrow(_distinct_words, "block long, group int, words binary")
+        .repartition("group")
+        .sortWithinPartitions("group")
+        .mapInArrow(encode_words, "block long, group int, tokens binary")
     )
     texts = rows.mapInArrow(_positions, f"block long, id {id_type}, n_words long, slots binary")
     joined = texts.groupBy("block").cogroup(words.groupBy("block")).applyInArrow(assemble, f"id {id_type}, ids array<int>")
     return joined.withColumnRenamed("id", id_col)
 
 
-def text_bytes_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Bytes and offsets of a binary column, counted from its own start."""
-    column = column.cast(pa.large_binary())
-    _, offsets, data = column.buffers()
-    at = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
-    data = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
-    return data[at[0] : at[-1]], at - at[0]
-
-
 def decode(encoded: DataFrame, ranks: bytes, ids_col: str = "ids") -> DataFrame:
     """Add `decoded`, the bytes that the ids stand for, by the table of each token's bytes.
 
@@ -229,16 +236,11 @@ def decode(encoded: DataFrame, ranks: bytes, ids_col: str = "ids") -> DataFrame:
 
     def run(batches):
         encoding = _encoding(shared.value)
-        data, at = text_bytes_of(pa.array([encoding.decode_single_token_bytes(i) for i in range(encoding.n_vocab)], pa.binary()))
-        size = np.diff(at)
+        token = [encoding.decode_single_token_bytes(i) for i in range(encoding.n_vocab)]
         for batch in batches:
-            ids = batch.column(ids_col)
-            flat = ids.flatten().to_numpy()
-            lengths = size[flat]
-            out = data[_ragged(lengths, at[:-1][flat])]
-            counts = ids.value_lengths().fill_null(0).to_numpy()
-            ends = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum(counts)])]
-            decoded = [None if ok is False else out[a:b].tobytes() for ok, a, b in zip(ids.is_valid().to_pylist(), ends[:-1], ends[1:])]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())], [*batch.schema.names, "decoded"])
+            for part in (batch.slice(i, DECODED_ROWS) for i in range(0, batch.num_rows, DECODED_ROWS)):
+                rows = (ids.values for ids in part.column(ids_col))  # one text's ids at a time
+                decoded = [None if ids is None else b"".join(map(token.__getitem__, ids.to_numpy().tolist())) for ids in rows]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(decoded, pa.binary())], [*part.schema.names, "decoded"])
 
     return encoded.mapInArrow(run, StructType([*encoded.schema.fields, StructField("decoded", BinaryType())]))
