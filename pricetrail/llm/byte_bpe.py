@@ -22,6 +22,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 #: Text whose words share one dictionary while they travel.
 BLOCK_BYTES = 1 << 23
+#: Text that is split into words at a time.
+SPLIT_BYTES = 1 << 19
 #: Words are dealt into so many groups (as a power of two) by their names' first bits.
 GROUP_BITS = 12
 #: Encoded words that a task remembers at a time.
@@ -84,7 +86,7 @@ class Block:
 
     def __init__(self, buffer: np.ndarray, at: np.ndarray):
         names, self.parts, counts = [], [], []
-        for rows in text_slices(at, 1 << 21):
+        for rows in text_slices(at, SPLIT_BYTES):
             text = bytes(buffer[at[rows.start] : at[rows.stop]]).decode()
             chars = np.frombuffer(text.encode("utf-32-le"), np.uint32)
             # A text begins where its first byte does; continuation bytes are no characters.
