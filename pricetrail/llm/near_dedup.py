@@ -153,10 +153,17 @@ class PrefixJoin:
         """Sets of these sizes can be similar."""
         return 100 * F.least(n, m) >= self.percent * F.greatest(n, m)
 
-    def shared_needed(self, n: Column, m: Column) -> Column:
+    def short_prefix(self, n: Column) -> Column:
+        """So long a prefix is enough for the smaller set of a pair: the larger one shares more than its size asks for."""
+        return F.floor(n * (100 - self.percent) / (100 + self.percent)) + 1
+
+    def long_prefix(self, n: Column) -> Column:
+        return F.floor(n * (100 - self.percent) / 100) + 1
+
+    def shared_needed(self, n: Column, m: Column, prefix_n: Column | None = None) -> Column:
         """So many shingles must two prefixes share: what is missing may follow only one of them."""
-        after = [size - F.floor(size * (100 - self.percent) / 100) - 1 for size in (n, m)]
-        return (n + m) * self.percent / (100.0 + self.percent) - F.greatest(*after) - 1
+        after = F.greatest(n - (self.long_prefix(n) if prefix_n is None else prefix_n), m - self.long_prefix(m))
+        return (n + m) * self.percent / (100.0 + self.percent) - after - 1
 
 
 def near_duplicates(
@@ -190,7 +197,7 @@ def near_duplicates(
     inner = single.join(groups.filter("members > 1").select("group", "leader"), "group").select(
         F.col("id").alias("a"), F.col("leader").alias("b")
     )
-    tokens = groups.select("leader", "n", F.explode("prefix").alias("token"))
+    tokens = groups.select("leader", "n", F.posexplode("prefix").alias("place", "token"))
     twice = tokens.groupBy("token").agg(F.count("*").alias("size")).filter("size > 1").select("token")
     tokens = settle(tokens.join(twice, "token", "left_semi"), "shared_tokens")
     first = F.min(F.struct(F.xxhash64("leader", F.pmod("token", F.lit(LEADERS))), F.col("leader").alias("b"), "n")).alias("first")
@@ -214,15 +221,19 @@ def near_duplicates(
     )
     member = settle(member, "set_components")
     cells = member.select("group", "n", "component").distinct().join(groups.select("group", "leader"), "group")
-    cells = tokens.select("leader", "token").join(cells, "leader").drop("leader")
+    cells = tokens.select("leader", "token", "place").join(cells, "leader").drop("leader")
     mixed = cells.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
     cells = settle(cells.join(mixed.select("token"), "token", "left_semi"), "open_cells")
-    x, y = cells.alias("x"), cells.alias("y")
-    meet = (F.col("x.token") == F.col("y.token")) & (F.col("x.component") < F.col("y.component"))
+    # The smaller set of a pair needs only its short prefix, which for near copies
+    # just under the limit holds what they alone have: they do not meet at all.
+    x, y = cells.filter(F.col("place") < join.short_prefix(F.col("n"))).alias("x"), cells.alias("y")
+    smaller = F.struct("x.n", "x.component") < F.struct("y.n", "y.component")
+    meet = (F.col("x.token") == F.col("y.token")) & (F.col("x.component") != F.col("y.component")) & smaller
+    least = join.shared_needed(F.col("x.n"), F.col("y.n"), join.short_prefix(F.col("x.n")))
     pairs = (
         x.join(y, meet & join.close(F.col("x.n"), F.col("y.n")))
         .groupBy("x.group", "x.component", "y.group", "y.component")
-        .agg(F.count("*").alias("shared"), F.first(join.shared_needed(F.col("x.n"), F.col("y.n"))).alias("least"))
+        .agg(F.count("*").alias("shared"), F.first(least).alias("least"))
         .filter("shared >= least")
         .toDF("group", "component", "other_group", "other_component", "shared", "least")
     )
