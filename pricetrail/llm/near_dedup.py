@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricetrail.llm.bit_filter import is_set, slot_filter, slots
 from pricetrail.llm.components import components
 from pricetrail.llm.storage import settle
 from pricetrail.llm.words import find_words, mix, signed, windows
@@ -43,25 +44,6 @@ def prefix_length(n: int, percent: int) -> int:
     return n * (100 - percent) // 100 + 1
 
 
-def _slots(names: np.ndarray, bits: int) -> np.ndarray:
-    return (names >> np.uint64(64 - bits)).astype(np.int64)
-
-
-def _is_set(table: np.ndarray, slots: np.ndarray) -> np.ndarray:
-    return (table[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)
-
-
-def slot_filter(slots: DataFrame, bits: int) -> np.ndarray:
-    """A bit table of the numbers in column `slot`, built in pieces by Spark."""
-    pieces = slots.groupBy(F.shiftright("slot", 15).alias("piece")).agg(
-        F.bitmap_construct_agg(F.col("slot").bitwiseAND((1 << 15) - 1)).alias("bits")
-    )
-    table = np.zeros(max((1 << bits) // 8, 4096), np.uint8)
-    for row in pieces.toLocalIterator():
-        table[row["piece"] * 4096 : (row["piece"] + 1) * 4096] = np.frombuffer(row["bits"], np.uint8)
-    return table
-
-
 class PrefixJoin:
     """Similar documents by the share of shingles they have in common (`percent` of the union)."""
 
@@ -77,9 +59,9 @@ class PrefixJoin:
 
         def first_slots(batches):
             for batch in batches:
-                found = [_slots(s[: 2 * prefix_length(len(s), percent)], COMMON_BITS) for s in _sets(batch.column(0), shingle)]
-                slots, counts = np.unique(np.concatenate(found), return_counts=True) if found else (np.zeros(0, np.int64),) * 2
-                yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(counts)], ["slot", "n"])
+                found = [slots(s[: 2 * prefix_length(len(s), percent)], COMMON_BITS) for s in _sets(batch.column(0), shingle)]
+                common, counts = np.unique(np.concatenate(found), return_counts=True) if found else (np.zeros(0, np.int64),) * 2
+                yield pa.RecordBatch.from_arrays([pa.array(common), pa.array(counts)], ["slot", "n"])
 
         loads = self.rows.select("text").mapInArrow(first_slots, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
         loads = settle(loads, "shingle_loads")
@@ -99,7 +81,7 @@ class PrefixJoin:
             for batch in batches:
                 sizes, names, first = [], [], []
                 for s in _sets(batch.column(1), shingle):
-                    late = _is_set(common.value, _slots(s, COMMON_BITS))
+                    late = is_set(common.value, slots(s, COMMON_BITS))
                     sizes.append(len(s))
                     names.append((int(mix(s).sum()), int(mix(s ^ np.uint64(0x5BD1E995)).sum())))
                     ordered = np.concatenate([s[~late], s[late]])[: prefix_length(len(s), percent)]
@@ -129,7 +111,7 @@ class PrefixJoin:
 
         def full_sets(batches):
             for batch in batches:
-                batch = batch.filter(pa.array(_is_set(chosen.value, batch.column(1).to_numpy())))
+                batch = batch.filter(pa.array(is_set(chosen.value, batch.column(1).to_numpy())))
                 sets = [s.tobytes() for s in _sets(batch.column(2), shingle)]
                 yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["id", "full"])
 

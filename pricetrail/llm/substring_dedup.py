@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.llm.words import Words, find_words, mix, signed, windows
+from pricetrail.llm.bit_filter import is_set, slot_filter, slots
+from pricetrail.llm.storage import settle
+from pricetrail.llm.words import Words, find_words, mix, passages, signed, windows
 from pricetrail.session import ship_package
 
-#: Bits of the filter that tells which anchors may repeat: 16 MB at every size of the corpus.
+#: Bits of the filters that tell how anchors repeat: 16 MB each at every size of the corpus.
 FILTER_BITS = 27
 _SECOND = np.uint64(0x9FB21C651E98DF25)
 
@@ -25,63 +28,77 @@ def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
     return values
 
 
-def _anchors(words: Words, span: int) -> tuple[np.ndarray, np.ndarray]:
-    """The anchor of each full window (0 for others) and the names of all anchor positions.
+def _anchors(words: Words, span: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The anchor of each full window (0 for others), and where stretches start and end.
 
     A window's anchor is the least-named run of `span // 3` words in it, so equal
-    windows have equal anchors, and few positions are anchors at all.
+    windows have equal anchors. A stretch is a run of windows whose anchor lies at
+    one place; no two windows of a stretch are equal.
     """
     k = span // 3 + 1
     runs = words.windows(k) | np.uint64(1)
     inside = span - k + 1
     if len(runs) < inside:
-        return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint64), *(np.zeros(0, np.int64),) * 2
     least = _sliding(runs, inside, np.minimum)
     least = np.where(words.room()[: len(least)] >= span, least, np.uint64(0))
-    edge = np.zeros(inside - 1, np.uint64)
-    highest = _sliding(np.concatenate([edge, least, edge]), inside, np.maximum)
-    return least, runs[runs == highest]
+    moved = (least[1:] != least[:-1]) | (runs[: len(least) - 1] == least[:-1])
+    start = np.flatnonzero(np.concatenate([[True], moved]))
+    end = np.append(start[1:], len(least))
+    full = least[start] != 0
+    return least, start[full], end[full]
 
 
-def _slot(names: np.ndarray) -> np.ndarray:
-    return (names >> np.uint64(64 - FILTER_BITS)).astype(np.int32)
+def _windows_in(table: np.ndarray, least: np.ndarray) -> np.ndarray:
+    """The full windows whose anchors are in a filter."""
+    return np.flatnonzero((least != 0) & is_set(table, slots(least, FILTER_BITS)))
 
 
-def repeated_windows(docs: DataFrame, span: int, id_col: str, text_col: str) -> DataFrame:
-    """Windows of `span` words that start in two places or more: the id, `at` (word number) and `forks`.
+def _next_word(words: Words, at: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The name of the word at each `end` of a passage from `at` on, 0 where the text ends."""
+    text_end = words.first[np.searchsorted(words.first, at, side="right")]
+    return np.where(end == text_end, np.uint64(0), np.append(words.hash, np.uint64(0))[end])
 
-    The windows are the edges of a de Bruijn graph whose nodes are runs of one word
-    fewer. `forks` marks an edge that different words (or a text's end) follow.
+
+def anchor_filters(texts: DataFrame, span: int) -> tuple[np.ndarray, np.ndarray]:
+    """Anchors whose stretches all repeat as a whole, and anchors of different stretches.
+
+    Where an anchor has one kind of stretch, in two places or more, every window
+    there repeats and is followed by the same word. Only windows of anchors with
+    several kinds must be compared one by one: mostly those at a passage's ends.
     """
-    spark = docs.sparkSession
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
-    def anchor_slots(batches):
+    def stretches(batches):
         for batch in batches:
             for words in find_words(batch.column(0)):
-                yield pa.RecordBatch.from_arrays([pa.array(_slot(_anchors(words, span)[1]))], ["slot"])
+                least, start, end = _anchors(words, span)
+                after = mix(_next_word(words, start, end + span - 1))
+                names = [passages(h, start, end + span - 1) ^ after for h in (words.hash, mix(words.hash ^ _SECOND))]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(slots(least[start], FILTER_BITS)), *(pa.array(signed(n)) for n in names)], ["slot", "name", "second"]
+                )
 
-    slots = rows.select("text").mapInArrow(anchor_slots, "slot int").groupBy("slot").count().filter("count > 1")
-    chunk = 1 << 15
-    parts = slots.groupBy(F.shiftright("slot", 15).alias("part")).agg(
-        F.bitmap_construct_agg(F.col("slot").bitwiseAND(chunk - 1).cast("long")).alias("bits")
-    )
-    table = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
-    for part in parts.toLocalIterator():
-        at = part["part"] * chunk // 8
-        table[at : at + chunk // 8] = np.frombuffer(part["bits"], np.uint8)
-    shared = spark.sparkContext.broadcast(table)
+    kinds = texts.mapInArrow(stretches, "slot long, name long, second long").groupBy("slot", "name", "second")
+    found = kinds.agg(F.count("*").alias("places")).groupBy("slot").agg(F.count("*").alias("kinds"), F.sum("places").alias("places"))
+    found = settle(found.filter("places > 1").select("slot", (F.col("kinds") == 1).alias("whole")), "repeated_anchors")
+    return slot_filter(found.filter("whole"), FILTER_BITS), slot_filter(found.filter("not whole"), FILTER_BITS)
+
+
+def repeated_windows(docs: DataFrame, span: int, id_col: str, text_col: str, compared: Broadcast) -> DataFrame:
+    """Windows of `span` words that start in two places or more: the id, `at` (word number) and `forks`.
+
+    The windows are the edges of a de Bruijn graph whose nodes are runs of one word
+    fewer. `forks` marks an edge that different words (or a text's end) follow.
+    Only windows whose anchors are in the filter `compared` are looked at.
+    """
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def edges(batches):
-        may_repeat = shared.value
         for batch in batches:
             for words in find_words(batch.column(1)):
-                least, _ = _anchors(words, span)
-                slot = _slot(least)
-                at = np.flatnonzero((least != 0) & (may_repeat[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool))
+                at = _windows_in(compared.value, _anchors(words, span)[0])
                 text = np.searchsorted(words.first, at, side="right") - 1
-                after = np.append(words.hash, np.uint64(0))[at + span]
-                after[at + span == words.first[text + 1]] = 0
+                after = _next_word(words, at, at + span)
                 for i in range(0, len(at), 100_000):
                     part, own = at[i : i + 100_000], text[i : i + 100_000]
                     columns = [
@@ -118,12 +135,15 @@ def remove_repeated_passages(docs: DataFrame, span: int = 35, id_col: str = "doc
     input gives an empty result. Rows that repeat an id are taken to repeat its
     text, and are copies of each other. Other columns are ignored.
 
-    Only windows whose anchor may repeat are shuffled. The filter for this has a
-    fixed size; on a larger corpus it lets more windows pass and loses none.
+    Stretches of windows are compared as a whole first, and single windows are
+    shuffled only where stretches differ. The filters for this have a fixed size;
+    on a larger corpus more windows are shuffled and none is lost.
     """
     ship_package(docs.sparkSession)
+    share = docs.sparkSession.sparkContext.broadcast
+    whole, compared = map(share, anchor_filters(docs.select(text_col), span))
     marks = F.col("at") * 2 + F.col("forks").cast("int")
-    found = repeated_windows(docs, span, id_col, text_col).groupBy("id").agg(F.collect_set(marks).alias("marks"))
+    found = repeated_windows(docs, span, id_col, text_col, compared).groupBy("id").agg(F.collect_set(marks).alias("marks"))
     id_type = docs.schema[id_col].dataType.simpleString()
     path = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
@@ -132,9 +152,12 @@ def remove_repeated_passages(docs: DataFrame, span: int = 35, id_col: str = "doc
             marks = batch.column("marks").to_pylist() if batch.num_rows else []
             out = []
             for words in find_words(batch.column("text")):
+                sure = _windows_in(whole.value, _anchors(words, span)[0])
+                sure_at = np.searchsorted(sure, words.first)
                 for i, (a, b) in enumerate(zip(words.first[:-1].tolist(), words.first[1:].tolist())):
                     text = words.data[words.text_at[i] : words.text_at[i + 1]]
-                    own = np.sort(np.array(marks[words.rows.start + i] or [], np.int64))
+                    own = np.array(marks[words.rows.start + i] or [], np.int64)
+                    own = np.sort(np.concatenate([own, (sure[sure_at[i] : sure_at[i + 1]] - a) * 2]))
                     at, forks = own >> 1, (own & 1).astype(bool)
                     gone = np.zeros(b - a + 1, np.int64)
                     np.add.at(gone, at, 1)

@@ -83,6 +83,13 @@ def windows(hashes: np.ndarray, k: int) -> np.ndarray:
     return mix((total[k:] - total[:-k]) * down[:n] + np.uint64(k))
 
 
+def passages(hashes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash for the words from each start up to its end."""
+    up, down = _WORD_POWERS.to(len(hashes) + 1)
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * up[:-1])])
+    return mix((total[end] - total[start]) * down[start] + (end - start).astype(np.uint64))
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string column and each text's offset; nulls count as empty."""
     column = column.fill_null("").cast(pa.large_string())
