@@ -72,15 +72,16 @@ def anchor_filters(texts: DataFrame, span: int) -> tuple[np.ndarray, np.ndarray]
         for batch in batches:
             for words in find_words(batch.column(0)):
                 least, start, end = _anchors(words, span)
-                after = mix(_next_word(words, start, end + span - 1))
-                names = [passages(h, start, end + span - 1) ^ after for h in (words.hash, mix(words.hash ^ _SECOND))]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(slots(least[start], FILTER_BITS)), *(pa.array(signed(n)) for n in names)], ["slot", "name", "second"]
-                )
-
-    kinds = texts.mapInArrow(stretches, "slot long, name long, second long").groupBy("slot", "name", "second")
-    found = kinds.agg(F.count("*").alias("places")).groupBy("slot").agg(F.count("*").alias("kinds"), F.sum("places").alias("places"))
-    found = settle(found.filter("places > 1").select("slot", (F.col("kinds") == 1).alias("whole")), "repeated_anchors")
+                name = passages(words.hash, start, end + span - 1) ^ mix(_next_word(words, start, end + span - 1))
+                yield pa.RecordBatch.from_arrays([pa.array(signed(least[start])), pa.array(signed(name))], ["anchor", "name"])
+
+    anchors = texts.mapInArrow(stretches, "anchor long, name long").groupBy("anchor")
+    anchors = anchors.agg(F.count("*").alias("places"), (F.min("name") == F.max("name")).alias("alike"))
+    slot = F.shiftrightunsigned("anchor", 64 - FILTER_BITS).alias("slot")
+    found = anchors.groupBy(slot).agg(
+        F.max("places").alias("places"), ((F.count("*") == 1) & F.bool_and("alike")).alias("whole")
+    )
+    found = settle(found.filter("places > 1").select("slot", "whole"), "repeated_anchors")
     return slot_filter(found.filter("whole"), FILTER_BITS), slot_filter(found.filter("not whole"), FILTER_BITS)
 
 
