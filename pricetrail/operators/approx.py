@@ -2,20 +2,14 @@
 
 Distinct counts use HyperLogLog++ (`approx_count_distinct`) and quantiles the
 Greenwald-Khanna sketch behind `percentile_approx`; both aggregate partially
-on the map side. Heavy sellers come from Misra-Gries summaries: each partition
-keeps at most `counters` candidates, the summaries are merged by a grouped sum,
-and each estimate undercounts by at most N / (counters + 1).
+on the map side. Heavy sellers come from the frequent-items sketch behind
+`approx_top_k`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pricetrail.operators import reports
 
@@ -54,77 +48,31 @@ def approx_validate_recent(history: DataFrame, as_of=None, hours: int = 24) -> D
     return reports.validate_recent(history, as_of, hours, distinct=approx_distinct)
 
 
-SUMMARY_SCHEMA = T.StructType(
-    [
-        T.StructField("value", T.StringType()),
-        T.StructField("count", T.LongType()),
-        T.StructField("total", T.LongType()),
-    ]
-)
-
-
-def _reduce(counts: dict[str, int], counters: int) -> dict[str, int]:
-    """Misra-Gries reduction: subtract the (counters+1)-th largest count, keep the positive ones."""
-    if len(counts) <= counters:
-        return counts
-    cut = sorted(counts.values(), reverse=True)[counters]
-    return {k: v - cut for k, v in counts.items() if v > cut}
-
-
-def misra_gries_partitions(counters: int):
-    """mapInArrow body: one bounded summary per partition, plus the partition's row count."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summary: dict[str, int] = {}
-        total = 0
-        for batch in batches:
-            col = batch.column("value")
-            total += len(col)
-            vc = pc.value_counts(col)
-            for v, c in zip(vc.field("values").to_pylist(), vc.field("counts").to_pylist()):
-                if v is not None:
-                    summary[v] = summary.get(v, 0) + c
-            summary = _reduce(summary, counters)
-        yield pa.RecordBatch.from_pydict(
-            {
-                "value": pa.array(list(summary) + [None], pa.string()),
-                "count": pa.array(list(summary.values()) + [0], pa.int64()),
-                "total": pa.array([0] * len(summary) + [total], pa.int64()),
-            }
-        )
-
-    return run
-
-
-def heavy_hitters(values: DataFrame, min_share: float, counters: int) -> DataFrame:
-    """Values whose share of the non-null rows may reach `min_share`, with estimated counts.
-
-    `values` has one string column named `value`. Estimates are centred inside
-    the Misra-Gries error band, so each is within N / (2 (counters + 1)) of the
-    true count. The merged summaries hold at most `counters` rows per partition;
-    they are cached so the total N and the candidates come from one pass.
+def heavy_hitters(values: DataFrame, min_share: float, tracked: int) -> DataFrame:
+    """Values whose estimated share of the non-null rows is at least `min_share`.
+
+    `values` has one string column named `value`. The sketch tracks so many values
+    in one pass and misses a true count by at most 3.5 / `tracked` of all rows.
     """
-    parts = values.where(F.col("value").isNotNull()).mapInArrow(
-        misra_gries_partitions(counters), SUMMARY_SCHEMA
+    most = int(1 / min_share) + 1  # no more values can have such a share
+    found = values.where(F.col("value").isNotNull()).agg(
+        F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(value, {most}, {tracked})").alias("top")
+    )
+    return (
+        found.select("n", F.inline("top").alias("value", "estimate"))
+        .where(F.col("estimate") >= F.lit(min_share) * F.col("n"))
+        .select("value", F.col("estimate").cast("double").alias("estimate"))
     )
-    merged = parts.groupBy("value").agg(F.sum("count").alias("est"), F.sum("total").alias("n")).cache()
-    total = merged.where(F.col("value").isNull()).agg(F.sum("n")).first()[0] or 0
-    err = total / (counters + 1)
-    estimate = (F.col("est") + F.lit(err / 2)).cast("double")
-    return merged.where(F.col("value").isNotNull()).select(
-        "value", estimate.alias("estimate")
-    ).where(F.col("estimate") >= F.lit(min_share * total))
 
 
 def approx_top_sellers(
-    current: DataFrame, report_share: float = 0.0075, counters: int = 10_000
+    current: DataFrame, report_share: float = 0.0075, tracked: int = 100_000
 ) -> DataFrame:
     """Sellers holding a large share of current promotions, in one bounded-memory pass.
 
-    Sellers are reported from `report_share` of N upward. With the estimate's
-    error under N / (2 (counters + 1)), every seller holding 1% or more is kept
-    and none holding less than 0.5% is.
+    Sellers are reported from `report_share` of N upward, so every seller holding
+    1% or more is kept and none holding less than 0.5% is.
     """
     sellers = current.select(F.col("seller").alias("value"))
-    hh = heavy_hitters(sellers, report_share, counters)
+    hh = heavy_hitters(sellers, report_share, tracked)
     return hh.select(F.col("value").alias("seller"), F.col("estimate").alias("promotions_estimate"))

@@ -67,7 +67,7 @@ def test_heavy_hitters_with_tiny_summaries_keep_bounds(spark):
     """With few counters per partition, the sketch must still find every heavy value."""
     rows = [("hot",)] * 300 + [("warm",)] * 60 + [(f"cold{i}",) for i in range(640)]
     df = spark.createDataFrame(rows, "value string").repartition(4)
-    got = {r["value"]: r["estimate"] for r in A.heavy_hitters(df, 0.03, counters=200).collect()}
+    got = {r["value"]: r["estimate"] for r in A.heavy_hitters(df, 0.03, tracked=512).collect()}
     assert "hot" in got and "warm" in got
     assert abs(got["hot"] - 300) <= 1000 / 201
 
