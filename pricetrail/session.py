@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 import zipfile
@@ -56,8 +57,9 @@ def prepare(spark: SparkSession) -> SparkSession:
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, taken from the session.
 
-    Only when the session names none (a local test session) is a private folder
-    created and registered as the checkpoint directory.
+    When a local session names none, a private folder is created and registered as
+    the checkpoint directory. On a cluster this raises ValueError: executors would
+    each write to their own disk.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
@@ -65,6 +67,8 @@ def shared_root(spark: SparkSession) -> str:
         current = sc.getCheckpointDir()
         if current:
             return current.rstrip("/")
+        if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="pricetrail-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
