@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import base64
 import binascii
 import re
 import zlib
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
-from urllib.parse import unquote_to_bytes
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,13 +22,28 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex")
 
-PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
-ESCAPES = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-#: One compressed run may unfold to this many bytes; a longer one is reported itself, as kind `packed`.
+#: URL and Unicode escapes; an escaped escape sign (`%2541`, `\\u0041`) is undone in the same step.
+ESCAPE = re.compile(r"%(?:25)*([0-9A-Fa-f]{2})|(?<!\\)\\++(?:u005[Cc])*u([0-9A-Fa-f]{4})")
+_DIGITS = "[A-Za-z0-9+/_-]"
+_BREAK = r"[\x20\t]*+(?:\r\n?|\n|\\r\\n|\\n)[\x20\t>]*+"
+BASE64 = re.compile(rf"{_DIGITS}{{16,}}+={{0,2}}")
+LINE = re.compile(rf"(?:^|{_BREAK})({_DIGITS}+)")
+STANDARD = str.maketrans("-_", "+/")
+#: The first bytes of gzip data, and of zlib data without a preset dictionary.
+PACKED = re.compile(
+    b"|".join(
+        [re.escape(b"\x1f\x8b\x08")]
+        + [re.escape(bytes([a, b])) for a in range(0x08, 0x80, 0x10) for b in range(256) if (a * 256 + b) % 31 == 0 and not b & 0x20]
+    )
+)
+#: One compressed run may unfold to this many bytes; what is longer is also reported itself, as kind `packed`.
 UNPACK_BYTES = 1 << 24
+#: Compressed data is read in pieces of this many bytes: damage costs only what follows it.
+PIECE_BYTES = 256
 
 Span = tuple[int, int, str]
+#: A decoded text (None for data that unfolds beyond the limit), and where a part of it stands in the text it comes from.
+Layer = tuple[str | None, Callable[[int, int], tuple[int, int]]]
 
 
 def scan(text: str) -> list[Span]:
@@ -40,87 +54,119 @@ def scan(text: str) -> list[Span]:
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
-def _readable(data: bytes) -> str | None:
-    try:
-        text = data.decode()
-    except UnicodeDecodeError:
+def _unescape(text: str) -> Layer | None:
+    """The whole text without its escapes; None if it has none. An escaped byte becomes one character."""
+    parts, said_at, text_at, done, size = [], [0], [0], 0, 0
+    for m in ESCAPE.finditer(text):
+        size += m.start() - done
+        parts += text[done : m.start()], chr(int(m[1] or m[2], 16))
+        said_at += size, size + 1
+        text_at += m.start(), m.end()
+        done, size = m.end(), size + 1
+    if not done:
         return None
-    return text if text and all(c.isprintable() or c in "\t\r\n" for c in text) else None
 
+    def start(at: int) -> int:
+        i = bisect_right(said_at, at) - 1
+        return text_at[i] + at - said_at[i]
 
-def _unpack(data: bytes) -> bytes | None:
-    """Unfold gzip or zlib data; None if it is neither. Raises OverflowError beyond the limit."""
-    try:
-        opened = zlib.decompressobj(47)
-        out = opened.decompress(data, UNPACK_BYTES)
-    except zlib.error:
-        return None
-    if opened.unconsumed_tail:
-        raise OverflowError
-    return out
+    def end(at: int) -> int:
+        i = bisect_right(said_at, at - 1) - 1
+        return text_at[i + 1] if i % 2 else text_at[i] + at - said_at[i]
+
+    return "".join(parts) + text[done:], lambda a, b: (start(a), end(b))
 
 
-def _base64(run: str) -> bytes | None:
-    run = run.rstrip("=").replace("-", "+").replace("_", "/")
+def _base64(m: re.Match) -> Iterator[Layer]:
+    """What a run says from its first character on.
+
+    A part's place is that of the lines that hold it.
+    """
+    lines = [x.span(1) for x in LINE.finditer(m[0].rstrip("="))]
+    code = "".join(m[0][a:b] for a, b in lines).translate(STANDARD)
+    line_at = [0]
+    for a, b in lines:
+        line_at.append(line_at[-1] + b - a)
+    for skip in range(1):
+        run = code[skip:]
+        run = run[: len(run) - (len(run) % 4 == 1)]
+
+        def place(a: int, b: int, skip: int = skip) -> tuple[int, int]:
+            first = bisect_right(line_at, skip + a * 4 // 3) - 1
+            last = bisect_right(line_at, skip + (b * 4 + 2) // 3 - 1) - 1
+            return m.start() + lines[first][0], m.end() if last == len(lines) - 1 else m.start() + lines[last][1]
+
+        yield binascii.a2b_base64(run + "=" * (-len(run) % 4)).decode("latin-1"), place
+
+
+def _unpack(data: bytes, at: int) -> tuple[bytes, int]:
+    """Unfold the gzip or zlib data from `at` on, as far as it is sound, and say where it ends."""
+    opened, out = zlib.decompressobj(47), bytearray()
     try:
-        return base64.b64decode(run + "=" * (-len(run) % 4), validate=True)
-    except binascii.Error:
-        return None
+        while at < len(data) and not opened.eof and len(out) <= UNPACK_BYTES:
+            piece = data[at : at + PIECE_BYTES]
+            out += opened.decompress(piece, UNPACK_BYTES + 1 - len(out))
+            at += len(piece) - len(opened.unused_data)
+    except zlib.error:
+        pass
+    return bytes(out), at
 
 
-def _runs(pattern: re.Pattern, text: str) -> Iterator[tuple[int, int]]:
-    """Runs of non-spaces that hold a match, each once: an encoded character often stands among plain ones."""
-    end = -1
-    for m in pattern.finditer(text):
-        if m.start() > end:
-            start, end = text.rfind(" ", 0, m.start()) + 1, text.find(" ", m.end())
-            end = len(text) if end < 0 else end
-            yield start, end
+def _packed(text: str) -> Iterator[Layer]:
+    """What the compressed data in a decoded text says, wherever it starts."""
+    data, at = text.encode("latin-1", "replace"), 0
+    while m := PACKED.search(data, at):
+        out, end = _unpack(data, m.start())
+        at = m.start() + 1
 
+        def place(a: int, b: int, span: tuple[int, int] = (m.start(), end)) -> tuple[int, int]:
+            return span
 
-def _unescape(run: str) -> str:
-    return ESCAPES.sub(lambda e: bytes.fromhex(e[0].replace("\\u", "")).decode("utf-16-be", "replace"), run)
+        yield out.decode("latin-1"), place
+        if len(out) > UNPACK_BYTES:
+            yield None, place
 
 
-def layers(text: str) -> Iterator[tuple[int, int, str | None]]:
-    """Encoded runs of `text` as (start, end, what they say); None where a run unfolds beyond the limit."""
-    for start, end in _runs(PERCENT, text):
-        if said := _readable(unquote_to_bytes(text[start:end])):
-            yield start, end, said
-    for start, end in _runs(ESCAPES, text):
-        yield start, end, _unescape(text[start:end])
+def layers(text: str, decoded: bool) -> Iterator[Layer]:
+    """Everything that `text` says in one encoding; only a decoded text can hold compressed bytes."""
+    if plain := _unescape(text):
+        yield plain
     for m in BASE64.finditer(text):
-        if data := _base64(m[0]):
-            try:
-                said = _readable(_unpack(data) or data)
-            except OverflowError:
-                yield m.start(), m.end(), None
-                continue
-            if said:
-                yield m.start(), m.end(), said
+        yield from _base64(m)
+    if decoded:
+        yield from _packed(text)
 
 
 def hidden(text: str) -> list[Span]:
-    """Secrets inside encoded runs, at any depth, as spans of `text` that hold them.
+    """Secrets inside encoded parts, at any depth, as spans of `text` that hold them.
 
-    A worklist holds each decoded layer with the run of `text` that it came from.
-    Every layer is scanned and its own encoded runs join the list, until no new
-    layer appears; a layer seen before in the same run is not opened again, so
-    encodings that lead back to themselves end.
+    A worklist holds each decoded layer with the steps that lead back to `text`.
+    Every layer is scanned and its own encoded parts join the list, readable or not,
+    until no new layer appears; a layer seen before in the same place is not opened
+    again, so encodings that lead back to themselves end. Bytes are read as Latin-1:
+    secrets are ASCII, so no other byte can hide or damage one.
     """
     found, seen = set(), set()
-    work = [(start, end, said) for start, end, said in layers(text)]
+    work = [(said, (place, None)) for said, place in layers(text, False)]
     while work:
-        start, end, said = work.pop()
+        said, trail = work.pop()
+
+        def locate(a: int, b: int, trail=trail) -> tuple[int, int]:
+            while trail:
+                place, trail = trail
+                a, b = place(a, b)
+            return a, b
+
         if said is None:
-            found.add((start, end, "packed"))
+            found.add((*locate(0, 0), "packed"))
+        if not said:
             continue
-        mark = (start, end, blake2b(said.encode(errors="replace"), digest_size=16).digest())
-        if mark in seen or said == text[start:end]:
+        mark = (*locate(0, len(said)), blake2b(said.encode(errors="surrogatepass"), digest_size=16).digest())
+        if mark in seen:
             continue
         seen.add(mark)
-        found.update((start, end, kind) for _, _, kind in scan(said))
-        work.extend((start, end, deeper) for _, _, deeper in layers(said))
+        found.update((*locate(start, end), kind) for start, end, kind in scan(said))
+        work.extend((deeper, (place, trail)) for deeper, place in layers(said, True))
     return sorted(found)
 
 
@@ -128,8 +174,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """Secrets in every whole text: passwords and tokens set to a value, access keys, long hex strings.
 
     Returns one row per input row: the id, `plain` (spans written plainly) and
-    `hidden` (spans of URL-encoded, Unicode-escaped, base64 or compressed runs that
-    hold a secret at any depth). A span is `start`, `end` (code points, end
+    `hidden` (spans of URL-encoded, Unicode-escaped, base64 or compressed text that
+    holds a secret at any depth; for base64 these are whole lines of code). A span is `start`, `end` (code points, end
     exclusive) and `kind`.
 
     A null text has no spans, like an empty one. Repeated rows are scanned each, an

@@ -20,7 +20,7 @@ from pricetrail.llm.mixing import mix_sources
 from pricetrail.llm.near_dedup import near_duplicates
 from pricetrail.llm.personal_data import PATTERNS, find_personal_data, find_spans, sanitise
 from pricetrail.llm.quality import judge_quality
-from pricetrail.llm.secrets import find_secrets
+from pricetrail.llm.secrets import find_secrets, hidden
 from pricetrail.llm.substring_dedup import remove_repeated_passages
 from pricetrail.llm.toxicity import learn_toxicity, score_toxicity
 from pricetrail.llm.url_rules import apply_url_rules
@@ -189,6 +189,16 @@ def test_secrets_in_nested_layers(spark, none):
     assert find_secrets(none).count() == 0
 
 
+def test_unreadable_bytes_hide_no_secret():
+    secret = "password=hunter22x"  # made up for the test
+    escaped = secret.replace("=", "%3D")
+    for before in ("?q=caf%E9&", "http://a.com/%E9\nhttp://b.com/?", "%00%1B[0m"):
+        assert hidden(before + escaped) == [(len(before), len(before + escaped), "assign")]
+    for data in (f"\x1b[31m{secret}\x1b[0m", f"a\0\0\0{secret}\0\0", f"\u3000{secret}\u200b"):
+        packed = b64encode(compress(data.encode())).decode()
+        assert hidden(packed) == [(0, len(packed), "assign")]
+
+
 def test_personal_data_places(spark, none):
     from pyspark.sql import functions as F
 
