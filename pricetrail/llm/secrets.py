@@ -26,7 +26,8 @@ KINDS = ("assign", "access", "hex")
 ESCAPE = re.compile(r"%(?:25)*([0-9A-Fa-f]{2})|(?<!\\)\\++(?:u005[Cc])*u([0-9A-Fa-f]{4})")
 _DIGITS = "[A-Za-z0-9+/_-]"
 _BREAK = r"[\x20\t]*+(?:\r\n?|\n|\\r\\n|\\n)[\x20\t>]*+"
-BASE64 = re.compile(rf"{_DIGITS}{{16,}}+={{0,2}}")
+#: Base64 text, also when it is wrapped over several lines.
+BASE64 = re.compile(rf"{_DIGITS}{{16,}}+(?:{_BREAK}{_DIGITS}++)*+={{0,2}}")
 LINE = re.compile(rf"(?:^|{_BREAK})({_DIGITS}+)")
 STANDARD = str.maketrans("-_", "+/")
 #: The first bytes of gzip data, and of zlib data without a preset dictionary.
@@ -78,7 +79,7 @@ def _unescape(text: str) -> Layer | None:
 
 
 def _base64(m: re.Match) -> Iterator[Layer]:
-    """What a run says from its first character on.
+    """What a run says from each of its first four characters on: plain text, such as a path, may precede the code.
 
     A part's place is that of the lines that hold it.
     """
@@ -87,7 +88,7 @@ def _base64(m: re.Match) -> Iterator[Layer]:
     line_at = [0]
     for a, b in lines:
         line_at.append(line_at[-1] + b - a)
-    for skip in range(1):
+    for skip in range(4):
         run = code[skip:]
         run = run[: len(run) - (len(run) % 4 == 1)]
 

@@ -6,7 +6,7 @@ names clash with those that the operators use.
 
 import random
 import re
-from base64 import b64encode
+from base64 import b64encode, encodebytes
 from collections import Counter
 from urllib.parse import quote
 from zlib import compress
@@ -199,6 +199,22 @@ def test_unreadable_bytes_hide_no_secret():
         assert hidden(packed) == [(0, len(packed), "assign")]
 
 
+def test_secrets_in_wrapped_or_prefixed_code():
+    secret = "password=hunter22x"  # made up for the test
+    code = b64encode(secret.encode()).decode()
+    for before in ("/download/", "/a/", "x-", "file_"):
+        assert hidden(before + code) == [(0, len(before + code), "assign")]
+    noise = " ".join(prose(3, 400))
+    wrapped = encodebytes(compress(f"{noise} {secret}".encode())).decode().strip()
+    for text in (wrapped, wrapped.replace("\n", "\r\n  "), wrapped.replace("\n", "\\n")):
+        assert hidden(f"é {text}") == [(2, 2 + len(text), "assign")]
+    for n in range(40, 58):  # the secret crosses the end of the first line
+        text = encodebytes(b"." * n + secret.encode() + b"." * 60).decode()
+        assert [s[2] for s in hidden(text)] == ["assign"]
+    url = "http://a.com/?d=" + quote(compress(secret.encode()))
+    assert [s[2] for s in hidden(url)] == ["assign"]
+
+
 def test_personal_data_places(spark, none):
     from pyspark.sql import functions as F
 
