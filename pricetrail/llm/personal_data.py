@@ -25,20 +25,19 @@ PATTERNS = {
     # an international number
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-WORD = r"[^\x20\x09-\x0D]+"
+SPACE = r"[\x20\x09-\x0D]"
 SPANS = "array<struct<kind:string,start:int,end:int,value:string>>"
 
-#: How many characters on each side of personal data are its context.
-CONTEXT = 80
-#: A term is told apart from chance in at least this many different contexts of a value.
-LEAST_CONTEXTS = 3
 #: Share of a value's information that a term may disclose.
 DISCLOSURE = 0.8
+#: How many telling terms of a whole corpus may be due to chance, on average.
+CHANCE = 0.01
 
 
-def find_spans(text: Column, pattern: str, kind: str) -> Column:
+def find_spans(text: Column, pattern: str | Column, kind: str) -> Column:
     """All matches with their places in code points: between them lie the pieces of a split."""
-    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    pattern = F.lit(pattern)
+    matches = F.regexp_extract_all(text, pattern, F.lit(0))
     gaps = F.zip_with(F.split(text, pattern, -1), matches, lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value")))
     start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
 
@@ -49,7 +48,7 @@ def find_spans(text: Column, pattern: str, kind: str) -> Column:
         return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).cast(SPANS).alias("spans"))
 
     found = F.aggregate(gaps, start, step, lambda done: F.filter(done["spans"], lambda s: s["value"].isNotNull()))
-    return F.when(F.regexp_like(text, F.lit(pattern)), found).otherwise(F.array().cast(SPANS))
+    return F.when(F.regexp_like(text, pattern), found).otherwise(F.array().cast(SPANS))
 
 
 def digits(value: Column) -> Column:
@@ -85,70 +84,95 @@ def personal_data(text: Column) -> Column:
     return F.concat(*map(of, PATTERNS))
 
 
-def telling_terms(docs: DataFrame, contexts: DataFrame, text_col: str) -> DataFrame:
-    """Pairs of `value` and `term` where the term's nearness gives the value away.
+def distinct_words(text: Column) -> Column:
+    return F.array_remove(F.array_distinct(F.split(text, SPACE)), "")
+
+
+def any_word(words: Column) -> Column:
+    """A pattern for each of the words where it stands alone."""
+    quoted = F.transform(words, lambda w: F.concat(F.lit(r"\Q"), F.replace(w, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E")))
+    edge = SPACE.replace("[", "[^")
+    return F.concat(F.lit(f"(?<!{edge})(?:"), F.array_join(quoted, "|"), F.lit(f")(?!{edge})"))
+
+
+def telling_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """Pairs of `value` and `term` where a text that holds the term gives the value away.
+
+    `docs` has each `text` with its `digest`; `found` has each digest with the text's
+    personal data (`base`), and the text if there is any.
 
     A term discloses as much of a value as the two share information: the logarithm
-    of how much more often they meet than they would by chance. It is telling when
-    that is at least DISCLOSURE of the value's own information. Copies of a context
-    count once, so copied documents make no term telling.
+    of how much more often texts hold both than they would by chance. It is telling
+    when that is at least DISCLOSURE of the value's own information, and when
+    chance would hardly bring the two together so often, given how frequent each
+    is and how many pairs there are to try. Equal texts count once. Nearly equal
+    ones count each, so what only they say tells of the values in them.
     """
-    near = contexts.select("value", "around", F.explode(F.array_distinct(F.split("around", r"[\x20\x09-\x0D]+"))).alias("term"))
-    together = near.filter("term <> value and term <> ''").distinct().groupBy("value", "term").agg(F.count("*").alias("both"))
-    together = settle(together.filter(F.col("both") >= LEAST_CONTEXTS), "term_pairs")
-    values = contexts.select("value", "around").distinct().groupBy("value").agg(F.count("*").alias("value_contexts"))
-    terms = (
-        docs.select(F.explode(F.array_distinct(F.split(F.col(text_col), r"[\x20\x09-\x0D]+"))).alias("term"))
-        .groupBy("term")
-        .agg(F.count("*").alias("term_texts"))
-    )
-    texts = F.lit(float(max(docs.count(), 1)))
-    shared = F.log(F.col("both") * texts / (F.col("term_texts") * F.col("value_contexts")))
-    own = F.log(texts / F.col("value_contexts"))
-    return (
-        together.join(values, "value").join(terms, "term").filter((shared >= DISCLOSURE * own) & (own > 0)).select("value", "term")
+    held = found.select("digest", F.explode(F.array_distinct("base.value")).alias("value")).distinct()
+    # A single text shows no link: all its rare words meet the value once.
+    values = settle(held.groupBy("value").agg(F.count("*").alias("value_texts")).filter("value_texts > 1"), "values")
+    by_text = held.join(values, "value", "left_semi").groupBy("digest").agg(F.collect_list("value").alias("values"))
+    together = (
+        found.filter("text is not null")
+        .select("digest", "text")
+        .join(by_text, "digest")
+        .dropDuplicates(["digest"])
+        .select("values", F.explode(distinct_words(F.col("text"))).alias("term"))
+        .select("term", F.explode("values").alias("value"))
+        .groupBy("value", "term")
+        .agg(F.count("*").alias("both"))
     )
+    together = settle(together.filter("both > 1 and term <> value"), "term_pairs")
+    words = docs.select("digest", F.explode(distinct_words(F.col("text"))).alias("term"))
+    terms = words.join(together.select("term").distinct(), "term", "left_semi").distinct()
+    terms = terms.groupBy("term").agg(F.count("*").alias("term_texts"))
+
+    n_values = values.count()
+    texts = float(found.select("digest").distinct().count())
+    n_terms = words.agg(F.approx_count_distinct("term")).first()[0] if n_values else 0
+    own = F.log(texts / F.col("value_texts"))
+    shared = F.log(F.col("both") * texts / (F.col("term_texts") * F.col("value_texts")))
+    # Chernoff's bound on the probability of so many common texts, as a negative logarithm.
+    part, usual = F.col("both") / F.col("value_texts"), F.col("term_texts") / texts
+    others = F.when(part < 1, (1 - part) * F.log((1 - part) / (1 - usual))).otherwise(0.0)
+    surprise = F.col("value_texts") * (part * F.log(part / usual) + others)
+    tries = F.log(F.lit(max(n_values * n_terms, 1) / CHANCE))
+    linked = together.join(values, "value").join(terms, "term")
+    return linked.filter((own > 0) & (shared >= DISCLOSURE * own) & (surprise >= tries)).select("value", "term")
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Spans of personal data in every whole text, and of nearby terms that reveal it.
+    """Spans of personal data in every whole text, and of terms that reveal it.
 
     Returns one row per input row: the id, `base` (spans of kind email, ip, card and
     phone) and `terms` (kind term). Spans have `start` and `end` in code points, end
-    exclusive, and `value`.
+    exclusive, and `value`. A term that reveals a value is marked wherever it stands,
+    also in texts without the value, but not inside `base` spans.
 
     A null text counts as empty and has no spans. Rows that repeat an id are taken
-    to repeat its text. An empty input gives an empty result; other columns are ignored.
+    to repeat its text; rows without an id get no `terms`. An empty input gives an
+    empty result; other columns are ignored.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    rows = rows.withColumn("digest", F.xxhash64("text"))
     hit = rows.withColumn("base", personal_data(F.col("text")))
-    near = F.transform(
-        "base",
-        lambda s: F.struct(
-            s["value"].alias("value"),
-            F.greatest(s["start"] - CONTEXT, F.lit(0)).alias("from"),
-            F.substring("text", F.greatest(s["start"] - CONTEXT, F.lit(0)) + 1, s["end"] - s["start"] + 2 * CONTEXT).alias("around"),
-        ),
-    )
-    found = settle(hit.select("id", "base", near.alias("near")), "personal_data")
-    contexts = found.select("id", F.explode("near").alias("near")).select("id", "near.*")
-    telling = settle(telling_terms(rows, contexts, "text"), "telling_terms")
-
-    words = contexts.join(telling.select("value").distinct(), "value", "left_semi")
-    words = words.select("id", "value", "from", F.explode(find_spans(F.col("around"), WORD, "term")).alias("word"))
-    place = F.struct(
-        F.lit("term").alias("kind"),
-        (F.col("from") + F.col("word.start")).alias("start"),
-        (F.col("from") + F.col("word.end")).alias("end"),
-        F.col("word.value").alias("value"),
-    )
-    terms = (
-        words.join(telling, (words["value"] == telling["value"]) & (F.col("word.value") == telling["term"]), "left_semi")
+    found = settle(hit.withColumn("text", F.when(F.size("base") > 0, F.col("text"))), "personal_data")
+    telling = settle(telling_terms(rows, found).select("term").distinct(), "telling_terms")
+
+    marked = (
+        rows.select("id", F.explode(distinct_words(F.col("text"))).alias("term"))
+        .join(telling, "term", "left_semi")
         .groupBy("id")
-        .agg(F.sort_array(F.collect_set(place)).alias("terms"))
+        .agg(F.collect_set("term").alias("words"))
     )
+    terms = rows.join(marked, "id").dropDuplicates(["id"])
+    terms = terms.select("id", find_spans(F.col("text"), any_word(F.col("words")), "term").alias("terms"))
+
+    def apart(term: Column) -> Column:
+        return ~F.exists("base", lambda s: (s["start"] < term["end"]) & (term["start"] < s["end"]))
+
     return found.select("id", "base").join(terms, "id", "left").select(
-        F.col("id").alias(id_col), "base", F.coalesce("terms", F.array().cast(SPANS)).alias("terms")
+        F.col("id").alias(id_col), "base", F.coalesce(F.filter("terms", apart), F.array().cast(SPANS)).alias("terms")
     )
 
 

@@ -239,3 +239,17 @@ def test_personal_data_places(spark, none):
     assert both == "n [card], 4111 1111 1111 1112"
     assert find_personal_data(none).count() == 0
 
+
+def test_terms_that_reveal_a_value_are_marked_everywhere(spark):
+    # The name and the address are made up for the test.
+    signature = "ba to Quell|\\E(x desk zq@example.com"
+    rows = [" ".join(prose(i, 60)) for i in range(300)]
+    for i in range(8):
+        rows[i] = f"Quell|\\E(x {rows[i]} {signature}"
+    rows[20] += " Quell|\\E(x"
+    rows[21] += " Quell|\\E(xy"
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = by_id(find_personal_data(docs), "terms")
+    for i, text in enumerate(rows):
+        want = [m.span() for m in WORD.finditer(text) if m[0] in ("Quell|\\E(x", "desk")]
+        assert [(s["start"], s["end"]) for s in found[i][0]] == want
