@@ -1,21 +1,27 @@
-"""One job per operator over the tables `documents`, `pages` and `labels`."""
+"""One job per operator over the tables `documents`, `pages`, `labels` and `embeddings`."""
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricetrail.llm.byte_bpe import decode, encode, read_ranks
+from pricetrail.llm.clustering import cluster_vectors
 from pricetrail.llm.exact_dedup import dedupe_exact
+from pricetrail.llm.filter_audit import audit_filters
 from pricetrail.llm.mixing import mix_sources
 from pricetrail.llm.near_dedup import near_duplicates
 from pricetrail.llm.personal_data import find_personal_data
 from pricetrail.llm.quality import judge_quality
 from pricetrail.llm.secrets import find_secrets
 from pricetrail.llm.substring_dedup import remove_repeated_passages
+from pricetrail.llm.token_counts import Tokenizer, count_tokens
 from pricetrail.llm.toxicity import learn_toxicity, score_toxicity
 from pricetrail.llm.url_rules import apply_url_rules
-from pricetrail.session import prepare
+from pricetrail.session import new_output_path, prepare
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -142,3 +148,36 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents are the same but for a few words."""
     return near_duplicates(table(spark, tables_dir, "documents"), shingle=3, percent=90)
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The embeddings in eight clusters, with how tight each is and a digest of its centroid."""
+    found = cluster_vectors(table(spark, tables_dir, "embeddings"), k=8, rounds=10, dims=64, seed=3)
+    names = [
+        (i, hashlib.sha256(",".join(map(str, centroid.tolist())).encode()).hexdigest())
+        for i, centroid in enumerate(found.centroids)
+    ]
+    inertia = found.vectors.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    # One row per centroid.
+    clusters = inertia.join(spark.createDataFrame(names, "cluster int, centroid_sha256 string"), "cluster").withColumn(
+        "inertia", F.sum("cluster_inertia").over(Window.partitionBy())
+    )
+    return found.vectors.join(F.broadcast(clusters), "cluster").select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def token_counts(spark: SparkSession, tables_dir: str, cache: str | None = None) -> DataFrame:
+    """How many tokens each document has, and whether that is more than 512.
+
+    Give the same `cache` folder again to encode only texts that are new since; without one,
+    counting starts afresh.
+    """
+    tokenizer = Tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    counts = count_tokens(table(spark, tables_dir, "documents"), tokenizer, cache or new_output_path(spark, "llm/token_cache"))
+    return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"))
+
+
+def filter_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters remove from each source, in every order of applying them."""
+    return audit_filters(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
