@@ -21,15 +21,16 @@ from pricetrail import schemas
 from pricetrail.functions.columns import utc_date
 from pricetrail.operators.common import broadcast_if_small, neg_micros
 from pricetrail.session import BROADCAST_MAX_ROWS
+from pricetrail.sources.history_store import history_columns
 
 # Row bound for broadcasting tables whose rows hold whole offer rows.
 WIDE_BROADCAST_MAX_ROWS = 20_000
-from pricetrail.sources.history_store import history_columns
 
 
-def merge_order() -> F.Column:
-    """Position in merge order: merge time, then execution_id."""
-    return F.struct(F.col("merge_at"), F.col("execution_id"))
+def merge_order(batches: DataFrame | None = None) -> F.Column:
+    """Position in merge order: merge time, then execution_id, then `batch_kind` where `batches` has it."""
+    kind = ["batch_kind"] if batches is not None and "batch_kind" in batches.columns else []
+    return F.struct("merge_at", "execution_id", *kind)
 
 
 # Columns compared, in stored order, to break ties between rows of one key and time.
@@ -126,9 +127,7 @@ def key_contributions(batches: DataFrame) -> DataFrame:
     (execution_id, dedupe_key). An optional `batch_kind` column orders batches
     that share merge time and execution_id.
     """
-    order = merge_order()
-    if "batch_kind" in batches.columns:
-        order = F.struct(F.col("merge_at"), F.col("execution_id"), F.col("batch_kind"))
+    order = merge_order(batches)
     first_row = F.struct(*[F.col(c) for c in schemas.OFFER_COLUMNS], F.col("merge_at"))
     last_row = F.struct(F.col("promotion_type"), F.col("merge_at"))
     return batches.groupBy("dedupe_key").agg(
@@ -161,13 +160,19 @@ def replay(history: DataFrame, batches: DataFrame, broadcast_max_rows: int = BRO
     """Merge all `batches` into `history` at once, equal to merging them one by one.
 
     The per-key contributions are checkpointed (written to the shared
-    checkpoint folder), so the size check and the merge read them once. When
-    the batches touch few keys, the key table is broadcast and the history is
+    checkpoint folder), so the size check and the merge read them once.
+    """
+    return apply_contributions(history, key_contributions(batches).checkpoint(), broadcast_max_rows)
+
+
+def apply_contributions(history: DataFrame, contrib: DataFrame, broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """The history after a merge, from what `key_contributions` found (a table cheap to read twice).
+
+    When the batches touch few keys, the key table is broadcast and the history is
     only scanned: a map-side left join refreshes
     matched rows and a key-only semi join finds which keys are new. Otherwise a
     full outer join on `dedupe_key` does both in one shuffle.
     """
-    contrib = key_contributions(batches).checkpoint()
     n_keys = contrib.limit(broadcast_max_rows + 1).count()
     if n_keys <= broadcast_max_rows:
         upd = contrib.select(

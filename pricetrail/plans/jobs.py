@@ -22,6 +22,7 @@ from pricetrail.operators import prices
 from pricetrail.operators import runs as R
 from pricetrail.operators.common import broadcast_if_small, max_micros
 from pricetrail.plans.collect import Collection, write_table
+from pricetrail.plans.history_table import HistoryTable
 from pricetrail.session import new_output_path, prepare
 from pricetrail.sources import history_store, offers_json
 from pricetrail.sources.tables import Tables
@@ -283,19 +284,44 @@ def merge_recent_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history_store.write_and_reload(spark, merged, new_output_path(spark, "history"))
 
 
+def _landed_batches(t: Tables) -> DataFrame:
+    return StagedMerge(t).batches().select(*schemas.OFFER_COLUMNS, "merge_at", F.lit("landed").alias("batch_kind"))
+
+
+def _all_batches(t: Tables) -> DataFrame:
+    """Captured runs and landed batches. A run both captured and landed merges its captured batch first."""
+    return _collection(t).run_batches().withColumn("batch_kind", F.lit("captured")).unionByName(_landed_batches(t))
+
+
 def backfill_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Captured runs and landed batches merged together in one merge order."""
     t = _tables(spark, tables_dir)
-    s = StagedMerge(t)
-    c = _collection(t)
-    # A run both captured and landed merges its captured batch first.
-    runs = c.run_batches().withColumn("batch_kind", F.lit(0))
-    landed = s.batches().select(*schemas.OFFER_COLUMNS, "merge_at").withColumn("batch_kind", F.lit(1))
-    both = runs.unionByName(landed)
-    merged = M.replay(s.history, both)
+    merged = M.replay(t.history(), _all_batches(t))
     return history_store.write_and_reload(spark, merged, new_output_path(spark, "history"))
 
 
+def history_change_feed(spark: SparkSession, tables_dir: str, place: str | None = None) -> DataFrame:
+    """Merge all batches into the history kept at `place` and return the feed of its changes.
+
+    Started again with the same place, it merges only the batches that are new since. Without one
+    it starts a new table from the given history.
+    """
+    t = _tables(spark, tables_dir)
+    kept = HistoryTable(spark, place or new_output_path(spark, "history_table"), t.history())
+    kept.merge(_all_batches(t))
+    return kept.changes()
+
+
+def merge_touched_dates(spark: SparkSession, tables_dir: str, place: str | None = None) -> DataFrame:
+    """Merge landed batches into the history kept at `place`, writing only dates that change; counts per date."""
+    t = _tables(spark, tables_dir)
+    kept = HistoryTable(spark, place or new_output_path(spark, "history_table"), t.history())
+    merged = kept.merge(_landed_batches(t))
+    counts = [(F.col(c) if merged else F.lit(0)).cast("long").alias(c) for c in ("inserted", "refreshed")]
+    dates = kept.dates().select("collected_date", "rows", *counts)
+    return dates.withColumn("rewritten", F.col("inserted") + F.col("refreshed") > 0)
+
+
 def write_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     history = history_store.with_collected_date(t.history())
