@@ -74,13 +74,17 @@ def publish_current(history: DataFrame, name: str = "current_promotions") -> Dat
     return current
 
 
-def report_by_category(history: DataFrame) -> DataFrame:
-    out = history.groupBy("category_name").agg(
+def _volume_aggs() -> list[F.Column]:
+    return [
         F.count(F.lit(1)).alias("promotions"),
         F.count_distinct("item_id").alias("distinct_items"),
         C.avg_discount_expr("discount_percent").alias("avg_discount_pct"),
         C.max_discount_expr("discount_percent").alias("max_discount_pct"),
-    )
+    ]
+
+
+def report_by_category(history: DataFrame) -> DataFrame:
+    out = history.groupBy("category_name").agg(*_volume_aggs())
     return out.orderBy(F.desc("promotions"), "category_name")
 
 
@@ -99,6 +103,15 @@ def report_category_by_type(history: DataFrame) -> DataFrame:
     return out.orderBy("category_name", F.desc("promotions"), "type")
 
 
+def report_all_groupings(history: DataFrame) -> DataFrame:
+    """Volume and discounts for every combination of category, promotion type and date, in one pass.
+
+    A column that a row doesn't group by is null, which means all.
+    """
+    rows = history.withColumn("type", _badge_label())
+    return rows.cube("category_name", "type", "collected_date").agg(*_volume_aggs()).where(F.col("promotions") > 0)
+
+
 def top_discounts(current: DataFrame, k: int = 10) -> DataFrame:
     """The k largest current discounts (ties by item_id), as a top-k without a full sort."""
     return (

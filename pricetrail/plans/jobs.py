@@ -17,6 +17,7 @@ from pricetrail.operators import approx as A
 from pricetrail.operators import cards as K
 from pricetrail.operators import landing as L
 from pricetrail.operators import merge as M
+from pricetrail.operators import monitoring, price_courses
 from pricetrail.operators import reports as P
 from pricetrail.operators import prices
 from pricetrail.operators import runs as R
@@ -355,6 +356,10 @@ def report_category_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.report_category_by_type(_history(spark, tables_dir))
 
 
+def report_all_groupings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.report_all_groupings(_history(spark, tables_dir))
+
+
 def top_discounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.top_discounts(P.current_promotions(_history(spark, tables_dir), TOP_DISCOUNT_COLUMNS), 10)
 
@@ -437,8 +442,9 @@ def price_drop_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.price_drop_alerts(h, cur)
 
 
-def _sightings(t: Tables) -> DataFrame:
-    return prices.sightings(t.history(), _collection(t, materialize=False).offers, L.Landing(t.staged_text()).accepted_rows())
+def _sightings(t: Tables, landed: DataFrame | None = None) -> DataFrame:
+    landed = landed or L.Landing(t.staged_text()).accepted_rows()
+    return prices.sightings(t.history(), _collection(t, materialize=False).offers, landed)
 
 
 def price_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -468,3 +474,42 @@ def monitor_card_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = c.requested.where((F.col("status_code") == 200) & F.col("html").isNotNull())
     cards = write_table(spark, c.cards.select("capture_id", "source", "collected_at", *schemas.CARD_FIELDS), "cards")
     return R.monitor_card_fields(pages.select("capture_id", "source", "collected_at"), cards)
+
+
+def price_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each landed offer beside its item's price 1, 7 and 30 days earlier."""
+    t = _tables(spark, tables_dir)
+    landed = write_table(spark, L.Landing(t.staged_text()).accepted_rows(), "accepted_offers")
+    return price_courses.price_as_of(landed, _sightings(t, landed))
+
+
+def raised_before_discount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prices that were raised first and then cut to no less than before the raise."""
+    return price_courses.raised_before_discount(price_timeline(spark, tables_dir))
+
+
+def price_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When items' usual prices moved for good, short promotions aside."""
+    return price_courses.price_level_shifts(_sightings(_tables(spark, tables_dir)))
+
+
+# ---- watching the collection ------------------------------------------------
+
+
+def collection_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed, every stretch of more than a day without a good page, with its cause."""
+    c = _collection(_tables(spark, tables_dir))
+    good = c.offers.select("capture_id", F.lit(True).alias("good")).distinct()
+    walled = c.walls.where("walled").select("capture_id", "walled")
+    pages = c.facts.join(good, "capture_id", "left").join(walled, "capture_id", "left")
+    return monitoring.collection_gaps(pages.fillna(False, ["good", "walled"]))
+
+
+def rolling_collection_health(spark: SparkSession, tables_dir: str, place: str | None = None) -> DataFrame:
+    """The 24-hour health check at every hour, from the hourly summaries stored at `place`.
+
+    Started again with the same place, it reads only the history rows merged since.
+    """
+    history = _history(spark, tables_dir)
+    summaries = monitoring.store_new_hours(history, place or new_output_path(spark, "hourly_summaries"))
+    return monitoring.rolling_collection_health(summaries)
