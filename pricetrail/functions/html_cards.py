@@ -5,8 +5,8 @@ module builds a light element tree following the HTML5 rules that matter for
 feed pages: tag and attribute names are case-insensitive, entities are decoded,
 void elements never hold children, a self-closing slash on other elements is
 ignored, an unclosed element ends with its parent, some start tags close an
-open sibling (`p`, `li`, `a`, ...), and comments, scripts and styles hold no
-elements. Tokens are found with one compiled regular expression, which keeps
+open sibling (`p`, `li`, `a`, ...), comments, scripts, titles and other text-only
+elements hold no elements, and what lies in a `template` is not part of the page. Tokens are found with one compiled regular expression, which keeps
 the per-page cost low. It is a small per-page helper called from
 `mapInArrow`; it selects by tag and whole class token only.
 """
@@ -27,8 +27,11 @@ from pricetrail.site import DEFAULT_SELECTORS, CardSelectors
 VOID_TAGS = frozenset(
     "area base br col embed hr img input keygen link meta param source track wbr".split()
 )
-# Elements whose content is raw text, never markup.
-RAW_TEXT_TAGS = frozenset(["script", "style"])
+# Elements whose content is text, never markup. Character references count in the first kind only.
+PLAIN_TEXT_TAGS = frozenset(["textarea", "title"])
+RAW_TEXT_TAGS = frozenset("iframe noembed noframes script style xmp".split())
+# Elements whose content is no text of the page.
+HIDDEN_TAGS = frozenset(["script", "style", "template"])
 # Start tags that close an open <p> first.
 CLOSES_P = frozenset(
     (
@@ -88,8 +91,9 @@ class Element:
         while stack:
             node = stack.pop()
             yield node
-            kids = [c for c in node.children if isinstance(c, Element)]
-            stack.extend(reversed(kids))
+            if node.tag != "template":
+                kids = [c for c in node.children if isinstance(c, Element)]
+                stack.extend(reversed(kids))
 
     def texts(self) -> Iterator[str]:
         stack: list[Element | str] = [self]
@@ -97,7 +101,7 @@ class Element:
             node = stack.pop()
             if isinstance(node, str):
                 yield node
-            elif node.tag not in RAW_TEXT_TAGS:
+            elif node.tag not in HIDDEN_TAGS:
                 stack.extend(reversed(node.children))
 
     def text(self) -> str | None:
@@ -115,19 +119,22 @@ class Element:
         return False
 
 
+# HTML's white space: the page may use others, such as the no-break space, within names and values.
+_W = r" \t\n\f\r"
 # A quote right after `=` opens a quoted value; anywhere else it is an ordinary character.
-_VALUE = r"""\s*+=\s*+(?:"([^"]*+)(?:"|\Z)|'([^']*+)(?:'|\Z)|([^\s>"'][^\s>]*+)?+)"""
-_ATTR = re.compile(rf"([^\s/>][^\s/>=]*+)(?:{_VALUE})?+")
+_VALUE = rf"""[{_W}]*+=[{_W}]*+(?:"([^"]*+)(?:"|\Z)|'([^']*+)(?:'|\Z)|([^{_W}>"'][^{_W}>]*+)?+)"""
+_ATTR = re.compile(rf"([^{_W}/>][^{_W}/>=]*+)(?:{_VALUE})?+")
 _ANY_ATTR = re.sub(r"\((?=\[)", "(?:", _ATTR.pattern)
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)"
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))"
     r"|<[!?][^>]*(?:>|\Z)"
-    r"|</([A-Za-z][^\s/>]*)[^>]*(?:>|\Z)"
-    rf"|<([A-Za-z][^\s/>]*+)((?:[\s/]++|{_ANY_ATTR})*+)(>?)",
+    rf"|</([A-Za-z][^{_W}/>]*)[^>]*(?:>|\Z)"
+    rf"|<([A-Za-z][^{_W}/>]*+)((?:[{_W}/]++|{_ANY_ATTR})*+)(>?)",
     re.S,
 )
+_CLASS = re.compile(rf"[^{_W}]+")
 _BARE_REFERENCE = re.compile(r"&([A-Za-z][A-Za-z0-9]*+)(?!;)(=?)")
-_RAW_END = {tag: re.compile(rf"</{tag}[\s/>]", re.I) for tag in RAW_TEXT_TAGS}
+_TEXT_END = {tag: re.compile(rf"</{tag}[{_W}/>]", re.I) for tag in PLAIN_TEXT_TAGS | RAW_TEXT_TAGS}
 
 
 class _TreeBuilder:
@@ -163,7 +170,7 @@ class _TreeBuilder:
         parent = self.stack[-1]
         el = Element(tag, raw, parent)
         parent.children.append(el)
-        if self.card_token in el.classes:
+        if self.card_token in el.classes and not any(outer.tag == "template" for outer in self.stack):
             self.cards.append(el)
         if tag not in VOID_TAGS:
             self.stack.append(el)
@@ -179,9 +186,9 @@ class _TreeBuilder:
         if i > 0:
             self._close_through(i)
 
-    def text(self, data: str) -> None:
+    def text(self, data: str, raw: bool = False) -> None:
         if data:
-            self.stack[-1].children.append(unescape(data) if "&" in data else data)
+            self.stack[-1].children.append(unescape(data) if "&" in data and not raw else data)
 
 
 def _attribute_text(value: str) -> str:
@@ -195,7 +202,7 @@ def _class_tokens(raw: str) -> frozenset[str]:
     for name, double, single, bare in _ATTR.findall(raw):
         if name.lower() == "class":
             value = double or single or bare
-            return frozenset((unescape(value) if "&" in value else value).split())
+            return frozenset(_CLASS.findall(unescape(value) if "&" in value else value))
     return frozenset()
 
 
@@ -231,10 +238,10 @@ def build(html: str, card_token: str = DEFAULT_SELECTORS.card) -> _TreeBuilder:
         elif start_tag is not None and m.group(4):  # a tag cut off by the page's end is none
             tag = start_tag.lower()
             builder.start(tag, m.group(3))
-            if tag in RAW_TEXT_TAGS:
-                close = _RAW_END[tag].search(html, pos)
+            if tag in _TEXT_END:
+                close = _TEXT_END[tag].search(html, pos)
                 stop = n if close is None else close.start()
-                builder.text(html[pos:stop])
+                builder.text(html[pos:stop], raw=tag in RAW_TEXT_TAGS)
                 pos = stop
     return builder
 
@@ -313,49 +320,32 @@ def page_cards(html: str | None, sel: CardSelectors = DEFAULT_SELECTORS) -> list
     return out
 
 
-PAGE_COLUMNS = ["capture_id", "execution_id", "source", "source_idx", "page", "collected_at"]
-
-
-def cards_from_batches(
-    batches: Iterator[pa.RecordBatch], sel: CardSelectors = DEFAULT_SELECTORS
-) -> Iterator[pa.RecordBatch]:
-    """mapInArrow body: page rows (with `html`) in, one row per card out.
+def split_pages(batches: Iterator[pa.RecordBatch], sel: CardSelectors = DEFAULT_SELECTORS) -> Iterator[pa.RecordBatch]:
+    """mapInArrow body: page rows in; out comes each page's row without its `html`, then a row per card.
 
+    Card rows repeat their page's columns and add `card_pos` and the card fields, which are null on the page's own row.
     Element trees hold parent links, so each page is a reference cycle; the
     cycle collector is paused while a batch is parsed and run once after it.
     """
     for batch in batches:
         gc.disable()
         try:
-            out_batch = _cards_of_batch(batch, sel)
+            out_batch = _split_batch(batch, sel)
         finally:
             gc.enable()
             gc.collect()
         yield out_batch
 
 
-def _cards_of_batch(batch: pa.RecordBatch, sel: CardSelectors) -> pa.RecordBatch:
-    cols = {name: batch.column(name).to_pylist() for name in PAGE_COLUMNS + ["html"]}
-    out: dict[str, list] = {name: [] for name in PAGE_COLUMNS}
-    out["card_pos"] = []
-    for f in CARD_FIELDS:
-        out[f] = []
-    for i, html in enumerate(cols["html"]):
-        for pos, fields in page_cards(html, sel):
-            for name in PAGE_COLUMNS:
-                out[name].append(cols[name][i])
-            out["card_pos"].append(pos)
-            for f, v in zip(CARD_FIELDS, fields):
-                out[f].append(v)
-    return pa.RecordBatch.from_pydict(
-        {
-            "capture_id": pa.array(out["capture_id"], pa.int64()),
-            "card_pos": pa.array(out["card_pos"], pa.int32()),
-            "execution_id": pa.array(out["execution_id"], pa.string()),
-            "source": pa.array(out["source"], pa.string()),
-            "source_idx": pa.array(out["source_idx"], pa.int32()),
-            "page": pa.array(out["page"], pa.int32()),
-            "collected_at": pa.array(out["collected_at"], batch.schema.field("collected_at").type),
-            **{f: pa.array(out[f], pa.string()) for f in CARD_FIELDS},
-        }
-    )
+def _split_batch(batch: pa.RecordBatch, sel: CardSelectors) -> pa.RecordBatch:
+    no_card = (None,) * len(CARD_FIELDS)
+    rows, positions, fields = [], [], []
+    for i, html in enumerate(batch.column("html")):
+        found = [(None, no_card), *page_cards(html.as_py(), sel)]
+        rows += [i] * len(found)
+        positions += [pos for pos, _ in found]
+        fields += [card for _, card in found]
+    pages = batch.drop_columns(["html"])
+    columns = pages.take(pa.array(rows, pa.int64())).columns + [pa.array(positions, pa.int32())]
+    columns += [pa.array([card[i] for card in fields], pa.string()) for i in range(len(CARD_FIELDS))]
+    return pa.RecordBatch.from_arrays(columns, [*pages.schema.names, "card_pos", *CARD_FIELDS])

@@ -1,6 +1,6 @@
 """From captured pages to product cards and normalised offers.
 
-`extract_cards` is the only step that runs Python on the executors (the HTML
+`split_pages` is the only step that runs Python on the executors (the HTML
 tree builder, batch by batch through Arrow). Everything after it is built-in
 column expressions, so filters and projections stay in whole-stage codegen.
 """
@@ -11,10 +11,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pricetrail import schemas, site
 from pricetrail.functions import columns as C
-from pricetrail.functions.html_cards import cards_from_batches
+from pricetrail.functions import html_cards
 from pricetrail.operators.common import broadcast_if_small
 from pricetrail.site import DEFAULT_SELECTORS, CardSelectors
 
@@ -22,11 +23,6 @@ CARD_KEY = ["capture_id", "card_pos"]
 PARSE_SPLITS_PER_CORE = 4
 
 
-def fetched_pages(pages: DataFrame) -> DataFrame:
-    """Pages that answered 200 with a body: the only ones that can hold cards."""
-    return pages.where((F.col("status_code") == 200) & F.col("html").isNotNull())
-
-
 def spread_for_parsing(pages: DataFrame, scan_splits: int | None) -> DataFrame:
     """Give the CPU-heavy card splitter at least one task per core.
 
@@ -47,26 +43,17 @@ def scan_splits(df: DataFrame) -> int:
     return df.rdd.getNumPartitions()
 
 
-def extract_cards(
-    pages: DataFrame,
-    selectors: CardSelectors = DEFAULT_SELECTORS,
-    dedupe: bool = True,
-    splits: int | None = None,
-) -> DataFrame:
-    """One row per card of each fetched page, in document order, with its raw text fields.
+def split_pages(pages: DataFrame, selectors: CardSelectors = DEFAULT_SELECTORS, splits: int | None = None) -> DataFrame:
+    """Each page's own row, without its HTML, and one row per card with its raw text fields.
 
-    Only the page columns the splitter needs are sent to Python. Pass pages
-    with one copy per capture (see `runs.one_copy_per_page`); with `dedupe`,
-    any remaining copies' cards are dropped. `splits` is the capture scan's
+    Rows keep all other columns of `pages`; on the page's own row `card_pos` and the card fields are
+    null. Only pages that answered 200 can hold cards. HTML is needed for nothing else once this is done, so
+    later steps join and filter these small rows. `splits` is the capture scan's
     split count (see `spread_for_parsing`).
     """
-    src = fetched_pages(pages).select(
-        "capture_id", "execution_id", "source", "source_idx", "page", "collected_at", "html"
-    )
-    cards = spread_for_parsing(src, splits).mapInArrow(
-        partial(cards_from_batches, sel=selectors), schemas.CARDS
-    )
-    return cards.dropDuplicates(CARD_KEY) if dedupe else cards
+    source = pages.withColumn("html", F.when(F.col("status_code") == 200, F.col("html")))
+    fields = [f for f in source.schema.fields if f.name != "html"] + [f for f in schemas.CARDS.fields if f.name in ("card_pos", *schemas.CARD_FIELDS)]
+    return spread_for_parsing(source, splits).mapInArrow(partial(html_cards.split_pages, sel=selectors), StructType(fields))
 
 
 def normalize_prices(cards: DataFrame) -> DataFrame:
@@ -174,14 +161,25 @@ def build_offers(
     """Every valid card as a normalised offer, promotion or not.
 
     `source_categories` is `resolve_categories` output. Offers failing the offer
-    contract (a null required column) are dropped by `offer_contract_ok`.
+    contract (a null required column) are dropped.
     """
-    valid = keep_valid_cards(cards).withColumn("marketplace", F.lit(marketplace)).withColumn(
-        "currency", F.lit(currency)
-    )
-    with_cat = valid.join(source_categories, "source", "left")
-    offers = add_dedupe_keys(compute_discounts(with_cat), marketplace)
-    return offers.where(offer_contract_ok()).select(OFFER_OUTPUT)
+    return offer_columns(cards, source_categories, marketplace, currency).where(is_offer()).select(OFFER_OUTPUT)
+
+
+def offer_columns(
+    cards: DataFrame,
+    source_categories: DataFrame,
+    marketplace: str = site.MARKETPLACE,
+    currency: str = site.CURRENCY,
+) -> DataFrame:
+    """All cards with the columns of an offer; `is_offer` tells which are one."""
+    parsed = parsed_cards(cards).withColumns({"marketplace": F.lit(marketplace), "currency": F.lit(currency)})
+    with_category = parsed.join(source_categories, "source", "left")
+    return add_dedupe_keys(compute_discounts(with_category), marketplace)
+
+
+def is_offer() -> F.Column:
+    return is_valid_card() & offer_contract_ok()
 
 
 def offer_contract_ok() -> F.Column:

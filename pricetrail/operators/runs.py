@@ -70,32 +70,40 @@ def resolve_run_settings(requests: DataFrame, captures: DataFrame) -> DataFrame:
 
 
 def one_copy_per_page(captures: DataFrame) -> DataFrame:
-    """Captures with a single row per capture_id (a page landed twice repeats its row).
+    """Captures with a single row per capture_id (a page landed twice repeats its row)."""
+    tagged = with_origin(captures)
+    return drop_copies(tagged, tagged).select(captures.columns)
 
-    For a file scan, the surviving copy of each repeated page is the one with
-    the smallest (file, row index); those are found from an HTML-free scan of
-    the ids and file metadata, and the full scan is filtered through a map-side
-    join, so the HTML is read once and never shuffled. Inputs without file
-    metadata (in-memory frames) are deduplicated with `dropDuplicates`.
+
+def with_origin(captures: DataFrame) -> DataFrame:
+    """Captures with `_origin`, the file and row they were read from.
+
+    Inputs without file metadata (in-memory frames) are deduplicated with `dropDuplicates` instead.
     """
     from pyspark.errors import AnalysisException
 
     try:
-        origin = F.struct(F.col("_metadata.file_path").alias("f"), F.col("_metadata.row_index").alias("r"))
-        tagged = captures.withColumn("_origin", origin)
+        tagged = captures.withColumn("_origin", F.concat_ws("#", "_metadata.file_path", "_metadata.row_index"))
         tagged.schema
+        return tagged
     except AnalysisException:
-        return captures.dropDuplicates(["capture_id"])
+        return captures.dropDuplicates(["capture_id"]).withColumn("_origin", F.lit(None).cast("string"))
+
+
+def drop_copies(rows: DataFrame, tagged: DataFrame) -> DataFrame:
+    """Rows made from captures, without those of copies of a page. `tagged` is `with_origin` output.
+
+    Of a repeated page the copy with the smallest origin stays. Repeated pages are found from a scan of ids alone.
+    """
     winners = (
         tagged.select("capture_id", "_origin")
         .groupBy("capture_id")
         .agg(F.count(F.lit(1)).alias("_n"), F.min("_origin").alias("_keep"))
-        .where(F.col("_n") > 1)
+        .where((F.col("_n") > 1) & F.col("_keep").isNotNull())
         .select("capture_id", "_keep")
     )
-    joined = tagged.join(broadcast_if_small(winners), "capture_id", "left")
-    kept = joined.where(F.col("_keep").isNull() | (F.col("_origin") == F.col("_keep")))
-    return kept.select(captures.columns)
+    joined = rows.join(broadcast_if_small(winners), "capture_id", "left")
+    return joined.where(F.col("_keep").isNull() | (F.col("_origin") == F.col("_keep"))).select(rows.columns)
 
 
 def requested_sources(settings: DataFrame) -> DataFrame:
@@ -131,24 +139,6 @@ def wall_marker_found(markers=site.WALL_MARKERS) -> F.Column:
     return reduce(lambda a, b: a | b, hits)
 
 
-def page_facts(requested: DataFrame, markers=site.WALL_MARKERS) -> DataFrame:
-    """Requested pages without their HTML: status, final URL and whether a wall marker shows.
-
-    `requested` holds one row per capture (see `one_copy_per_page`).
-    """
-    return requested.select(
-        "capture_id",
-        "execution_id",
-        "source",
-        "source_idx",
-        "page",
-        "status_code",
-        "final_url",
-        "collected_at",
-        wall_marker_found(markers).alias("has_marker"),
-    )
-
-
 def fetch_class(status: F.Column) -> F.Column:
     return (
         F.when(status.isNull() | status.isin(*site.TRANSIENT_STATUSES), F.lit("transient"))
@@ -184,7 +174,7 @@ _VISIT = T.StructType(
 def cut_pagination(facts: DataFrame, offers: DataFrame) -> DataFrame:
     """The pages each run visits, and whether each one ended its source.
 
-    `facts` is `page_facts` output and `offers` the valid offers (with
+    `facts` holds one row per requested page and `offers` the valid offers (with
     `capture_id` and `dedupe_key`). Per (run, source_idx, page) the smallest
     capture_id counts. Per run, an ordered fold walks the pages carrying the
     seen key set; a page is visited when it is page 1 or follows a visited

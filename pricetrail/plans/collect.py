@@ -2,15 +2,15 @@
 
 Stages (each a DataFrame transformation):
 
-1. run settings from requests and captures; requested pages only
-2. cards from fetched pages (the only Python step), then offers
+1. cards from fetched pages (the only Python step), then offers, in one scan of the HTML
+2. run settings from requests and captures; requested pages only
 3. the pages each run visits, and deduplication within the run
 4. real promotions; per-run summaries
 5. merge of persisted runs, in merge order, into a new history
 
-HTML is read once by the card splitter and never shuffled: page facts (status,
-wall marker) are taken from the same scan, and copies of a page landed twice
-are removed from the small card and fact rows instead.
+HTML is read once, by the card splitter, and joined with nothing: wall markers
+are looked for in the same scan, and pages that no run asked for, and copies of a
+page landed twice, are removed afterwards from the small page and card rows.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from pricetrail.session import new_output_path
 from pricetrail.site import DEFAULT_SELECTORS, CardSelectors
 
 CARD_ORDER = ["source_idx", "page", "card_pos"]
+PAGE_FACTS = ["capture_id", "execution_id", "source", "source_idx", "page", "status_code", "collected_at", "has_marker"]
 
 
 def feed_sources(captures: DataFrame, requests: DataFrame) -> DataFrame:
@@ -66,17 +67,22 @@ class Collection:
         settings = R.resolve_run_settings(requests, captures)
         # One row per run, read by several joins and size checks: compute it once.
         self.settings = settings.checkpoint() if materialize else settings
-        self.requested = R.requested_captures(R.one_copy_per_page(captures), self.settings)
-        self.cards = K.extract_cards(self.requested, selectors, dedupe=False, splits=K.scan_splits(captures))
+        tagged = R.with_origin(captures)
+        marked = tagged.withColumn("has_marker", R.wall_marker_found(markers)).drop("final_url")
+        parts = K.split_pages(marked, selectors, K.scan_splits(captures))
+        #: The requested pages' own rows (no `card_pos`) and their cards.
+        self.parts = R.requested_captures(R.drop_copies(parts, tagged), self.settings)
         self.source_categories = K.resolve_categories(feed_sources(captures, requests), categories)
-        facts = R.page_facts(self.requested, markers)
-        offers = K.build_offers(self.cards, self.source_categories)
+        is_page = F.col("card_pos").isNull()
+        found = K.offer_columns(self.parts, self.source_categories).where(is_page | K.is_offer())
         if materialize:
-            spark = captures.sparkSession
-            facts = write_table(spark, facts, "page_facts")
-            offers = write_table(spark, offers, "offers")
-        self.facts = facts
-        self.offers = offers
+            found = write_table(captures.sparkSession, found.select(*K.OFFER_OUTPUT, "status_code", "has_marker"), "pages_and_offers")
+        self.facts = found.where(is_page).select(PAGE_FACTS)
+        self.offers = found.where(~is_page).select(K.OFFER_OUTPUT)
+
+    @property
+    def cards(self) -> DataFrame:
+        return self.parts.where(F.col("card_pos").isNotNull()).select(schemas.CARDS.fieldNames())
 
     @cached_property
     def visited(self) -> DataFrame:
@@ -94,9 +100,6 @@ class Collection:
     def walls(self) -> DataFrame:
         return R.flag_walled_pages(self.visited, self.facts, self.offers)
 
-    def scanned(self) -> DataFrame:
-        return self.requested
-
     def page_yield(self) -> DataFrame:
         return R.page_yield(self.visited, self.offers, self.kept)
 

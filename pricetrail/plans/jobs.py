@@ -155,7 +155,7 @@ def source_page_yield(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_fetch_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = _collection(_tables(spark, tables_dir))
     classes = R.classify_fetches(c.captures)
-    return R.run_fetch_health(c.captures, c.scanned(), c.visited, classes, c.walls)
+    return R.run_fetch_health(c.captures, c.facts, c.visited, classes, c.walls)
 
 
 def summarize_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -471,9 +471,10 @@ def link_listings_to_catalogue(spark: SparkSession, tables_dir: str) -> DataFram
 def monitor_card_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often card fields are missing per day and feed, to notice a changed page layout."""
     c = _collection(_tables(spark, tables_dir), materialize=False)
-    pages = c.requested.where((F.col("status_code") == 200) & F.col("html").isNotNull())
-    cards = write_table(spark, c.cards.select("capture_id", "source", "collected_at", *schemas.CARD_FIELDS), "cards")
-    return R.monitor_card_fields(pages.select("capture_id", "source", "collected_at"), cards)
+    columns = ["capture_id", "source", "collected_at", "status_code", "card_pos", *schemas.CARD_FIELDS]
+    parts = write_table(spark, c.parts.select(columns), "pages_and_cards")
+    pages = parts.where(F.col("card_pos").isNull() & (F.col("status_code") == 200))
+    return R.monitor_card_fields(pages.select("capture_id", "source", "collected_at"), parts.where(F.col("card_pos").isNotNull()))
 
 
 def price_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:

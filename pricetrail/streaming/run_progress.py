@@ -13,13 +13,11 @@ from collections.abc import Iterator
 from functools import partial
 
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from pricetrail import schemas, site
-from pricetrail.functions.html_cards import PAGE_COLUMNS, cards_from_batches
+from pricetrail import site
 from pricetrail.operators import cards as K
 from pricetrail.session import prepare
 from pricetrail.site import DEFAULT_SELECTORS, CardSelectors
@@ -32,16 +30,6 @@ OK = 200
 DAY_MS = 86_400_000
 
 
-def _cards_and_pages(batches: Iterator[pa.RecordBatch], sel: CardSelectors) -> Iterator[pa.RecordBatch]:
-    """A row per card and one more per page, without card fields, so that pages without cards are seen too."""
-    for batch in batches:
-        (cards,) = cards_from_batches([batch], sel)
-        yield cards.append_column("status_code", pa.array([OK] * len(cards), pa.int32()))
-        page = {name: batch.column(name) for name in PAGE_COLUMNS + ["status_code"]}
-        columns = [page.get(f.name, pa.nulls(len(batch), f.type)) for f in cards.schema] + [page["status_code"]]
-        yield pa.RecordBatch.from_arrays(columns, [*cards.schema.names, "status_code"])
-
-
 def requested_pages(captures: DataFrame, requests: DataFrame) -> DataFrame:
     """Pages that their run asked for, with the run's `max_pages`. A run without a request asks for all sources."""
     asked = requests.select("execution_id", "sources", F.col("max_pages").alias("asked_pages"), F.lit(True).alias("asked"))
@@ -53,10 +41,8 @@ def requested_pages(captures: DataFrame, requests: DataFrame) -> DataFrame:
 
 def page_keys(pages: DataFrame, sel: CardSelectors = DEFAULT_SELECTORS) -> DataFrame:
     """The offer keys on each page: a row per valid card, and one without a key per page."""
-    html = F.when(F.col("status_code") == OK, F.col("html")).alias("html")
-    columns = f"{schemas.CARDS.toDDL()}, status_code int"
-    cards = pages.select(*PAGE_COLUMNS, "status_code", html).mapInArrow(partial(_cards_and_pages, sel=sel), columns)
-    keyed = K.add_dedupe_keys(K.parsed_cards(cards))
+    pages = pages.select("execution_id", "source_idx", "page", "capture_id", "status_code", "collected_at", "html")
+    keyed = K.add_dedupe_keys(K.parsed_cards(K.split_pages(pages, sel)))
     key = F.when(K.is_valid_card(), F.col("dedupe_key")).alias("dedupe_key")
     return keyed.filter(F.col("card_pos").isNull() | K.is_valid_card()).select(
         "execution_id", "source_idx", "page", "capture_id", "status_code", "collected_at", key

@@ -52,6 +52,16 @@ FRAGMENTS = [
         '<div class="poly-card" class="other"><a class="poly-component__title" href="/p/MLB4" href="/p/MLB5">t</a></div>',
         [{"title": "t", "url": "/p/MLB4"}],
     ),
+    # Text-only elements and templates hold no cards, though a title's text counts where it stands.
+    *((f'<{tag}><div class="poly-card">x</div></{tag}>', []) for tag in ("textarea", "title", "iframe", "template", "noframes")),
+    (
+        '<div class="poly-card"><template><i class="poly-component__seller">no</i></template><i class="poly-component__seller">b</i></div>',
+        [{"seller_text": "b"}],
+    ),
+    # Short and odd comments end where HTML5 ends them.
+    ('<!--><div class="poly-card"></div><!-- a --!><div class="poly-card"></div><!---><div class="poly-card"></div>', [{}, {}, {}]),
+    # Only ASCII white space parts class names and ends unquoted values.
+    ('<div class="x\u00a0poly-card"></div><div class="x\fpoly-card"><a class=poly-component__title href=/p\u00a0q>t</a></div>', [{"title": "t", "url": "/p\u00a0q"}]),
     # A stray quote after a value belongs to the next attribute's name.
     (
         '<div class="poly-card""><a class="poly-component__title" href="/p/MLB6">t</a></div><div class="poly-card"></div>',
