@@ -24,11 +24,16 @@ TOKEN_BITS = 40
 COMMON_TIMES, COMMON_MORE = 4, 64
 #: Token lists use so many different leaders for the first links.
 LEADERS = 4
+#: Text whose shingles are named at a time.
+SET_BYTES = 1 << 19
+#: Bits of a set's signature, in words of 64.
+PARITY_BITS = 512
+PARITY_WORDS = PARITY_BITS // 64
 
 
 def _sets(column: pa.Array, shingle: int) -> Iterator[np.ndarray]:
     """Each text's distinct shingles as sorted names; one for a whole shorter text, none without words."""
-    for words in find_words(column, lower=True):
+    for words in find_words(column, lower=True, slice_bytes=SET_BYTES):
         names = words.windows(shingle)
         for a, b in zip(words.first[:-1].tolist(), words.first[1:].tolist()):
             if b - a >= shingle:
@@ -39,6 +44,16 @@ def _sets(column: pa.Array, shingle: int) -> Iterator[np.ndarray]:
                 yield names[:0]
 
 
+def parity(s: np.ndarray) -> np.ndarray:
+    """A signature of a set: whether an even or odd number of its shingles falls in each slot.
+
+    Two sets' signatures differ in a slot only if the sets do, so they differ in at most as many
+    slots as there are shingles that just one of the sets has.
+    """
+    odd = np.bincount((mix(s) & np.uint64(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def prefix_length(n: int, percent: int) -> int:
     """Similar sets share a shingle among so many first ones of each, in any one order."""
     return n * (100 - percent) // 100 + 1
@@ -69,7 +84,7 @@ class PrefixJoin:
         return slot_filter(loads.filter(F.col("n") > COMMON_TIMES * usual + COMMON_MORE), COMMON_BITS)
 
     def sets(self) -> DataFrame:
-        """Each document's number of shingles, a name for the set, and its prefix.
+        """Each document's number of shingles, a name for the set, its prefix and its signature.
 
         Shingles are ordered by name, common ones last, so passages that many
         documents share seldom are in a prefix.
@@ -79,27 +94,29 @@ class PrefixJoin:
 
         def describe(batches):
             for batch in batches:
-                sizes, names, first = [], [], []
+                sizes, names, first, odd = [], [], [], []
                 for s in _sets(batch.column(1), shingle):
                     late = is_set(common.value, slots(s, COMMON_BITS))
                     sizes.append(len(s))
+                    odd.append(parity(s))
                     names.append((int(mix(s).sum()), int(mix(s ^ np.uint64(0x5BD1E995)).sum())))
                     ordered = np.concatenate([s[~late], s[late]])[: prefix_length(len(s), percent)]
                     first.append(signed(ordered >> np.uint64(64 - TOKEN_BITS)))
                 ends = np.cumsum([0] + [len(f) for f in first]).astype(np.int32)
                 name = np.array(names, np.uint64).reshape(-1, 2).view(np.int64)
-                flat = np.concatenate(first) if first else np.zeros(0, np.int64)
+                flat, slots_of = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (first, odd))
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0),
                         pa.array(np.array(sizes, np.int64)),
                         *(pa.array(np.ascontiguousarray(name[:, i])) for i in (0, 1)),
                         pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)),
+                        pa.ListArray.from_arrays(pa.array(np.arange(len(odd) + 1, dtype=np.int32) * PARITY_WORDS), pa.array(slots_of)),
                     ],
-                    ["id", "n", "name", "name2", "prefix"],
+                    ["id", "n", "name", "name2", "prefix", "parity"],
                 )
 
-        return self.rows.mapInArrow(describe, "id long, n long, name long, name2 long, prefix array<long>")
+        return self.rows.mapInArrow(describe, "id long, n long, name long, name2 long, prefix array<long>, parity array<long>")
 
     def verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs `a`, `b` of documents whose whole sets are similar enough."""
@@ -135,6 +152,19 @@ class PrefixJoin:
         """Sets of these sizes can be similar."""
         return 100 * F.least(n, m) >= self.percent * F.greatest(n, m)
 
+    def may_agree(self, x: str, y: str) -> Column:
+        """Two cells can hold similar sets, by their sizes and signatures.
+
+        A cell's sets have all bits of `every` set and none outside `some`; slots between the two tell nothing.
+        """
+
+        def told_apart(i: int) -> Column:
+            every_x, some_x, every_y, some_y = (F.col(f"{side}.{bits}")[i] for side in (x, y) for bits in ("every", "some"))
+            return F.bit_count(every_x.bitwiseAND(F.bitwise_not(some_y)).bitwiseOR(every_y.bitwiseAND(F.bitwise_not(some_x))))
+
+        differ = sum(map(told_apart, range(PARITY_WORDS)), F.lit(0))
+        return differ * (100 + self.percent) <= (F.col(f"{x}.n") + F.col(f"{y}.n")) * (100 - self.percent)
+
     def short_prefix(self, n: Column) -> Column:
         """So long a prefix is enough for the smaller set of a pair: the larger one shares more than its size asks for."""
         return F.floor(n * (100 - self.percent) / (100 + self.percent)) + 1
@@ -142,9 +172,14 @@ class PrefixJoin:
     def long_prefix(self, n: Column) -> Column:
         return F.floor(n * (100 - self.percent) / 100) + 1
 
-    def shared_needed(self, n: Column, m: Column, prefix_n: Column | None = None) -> Column:
+    def enough_left(self, x: str, y: str) -> Column:
+        """From a shared shingle's places on, both sets are large enough to be similar. The first one that similar sets share is so placed."""
+        left = F.least(*(F.col(f"{side}.n") - F.col(f"{side}.place") for side in (x, y)))
+        return left * (100 + self.percent) >= (F.col(f"{x}.n") + F.col(f"{y}.n")) * self.percent
+
+    def shared_needed(self, n: Column, m: Column) -> Column:
         """So many shingles must two prefixes share: what is missing may follow only one of them."""
-        after = F.greatest(n - (self.long_prefix(n) if prefix_n is None else prefix_n), m - self.long_prefix(m))
+        after = F.greatest(n - self.long_prefix(n), m - self.long_prefix(m))
         return (n + m) * self.percent / (100.0 + self.percent) - after - 1
 
 
@@ -169,7 +204,7 @@ def near_duplicates(
     """
     join = PrefixJoin(docs, shingle, percent, id_col, text_col)
     sets = settle(join.sets(), "shingle_sets")
-    single = sets.filter("n > 0").groupBy("name", "name2", "n").agg(F.min(F.struct("id", "prefix")).alias("one"))
+    single = sets.filter("n > 0").groupBy("name", "name2", "n").agg(F.min(F.struct("id", "prefix", "parity")).alias("one"))
     single = single.select("name", "name2", "n", "one.*").withColumn("group", F.xxhash64("n", "prefix"))
     single = settle(single, "distinct_sets")
 
@@ -199,10 +234,12 @@ def near_duplicates(
 
     # What is left: groups, or members of one group, that are not in the same component yet.
     member = single.join(known, F.col("id") == F.col("node"), "left").select(
-        "group", "n", "id", F.coalesce("component", "id").alias("component")
+        "group", "n", "id", F.coalesce("component", "id").alias("component"), "parity"
     )
     member = settle(member, "set_components")
-    cells = member.select("group", "n", "component").distinct().join(groups.select("group", "leader"), "group")
+    every, some = (F.array(*(f(F.col("parity")[i]) for i in range(PARITY_WORDS))) for f in (F.bit_and, F.bit_or))
+    cells = member.groupBy("group", "n", "component").agg(every.alias("every"), some.alias("some"))
+    cells = cells.join(groups.select("group", "leader"), "group")
     cells = tokens.select("leader", "token", "place").join(cells, "leader").drop("leader")
     mixed = cells.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
     cells = settle(cells.join(mixed.select("token"), "token", "left_semi"), "open_cells")
@@ -211,23 +248,24 @@ def near_duplicates(
     x, y = cells.filter(F.col("place") < join.short_prefix(F.col("n"))).alias("x"), cells.alias("y")
     smaller = F.struct("x.n", "x.component") < F.struct("y.n", "y.component")
     meet = (F.col("x.token") == F.col("y.token")) & (F.col("x.component") != F.col("y.component")) & smaller
-    least = join.shared_needed(F.col("x.n"), F.col("y.n"), join.short_prefix(F.col("x.n")))
     pairs = (
-        x.join(y, meet & join.close(F.col("x.n"), F.col("y.n")))
-        .groupBy("x.group", "x.component", "y.group", "y.component")
-        .agg(F.count("*").alias("shared"), F.first(least).alias("least"))
-        .filter("shared >= least")
-        .toDF("group", "component", "other_group", "other_component", "shared", "least")
+        x.join(y, meet & join.close(F.col("x.n"), F.col("y.n")) & join.enough_left("x", "y") & join.may_agree("x", "y"))
+        .select("x.group", "x.component", "y.group", "y.component")
+        .toDF("group", "component", "other_group", "other_component")
     )
     same_group = member.join(groups.filter("members > 1").select("group"), "group", "left_semi").select("group", "component").distinct()
     same_group = same_group.alias("x").join(same_group.alias("y"), (F.col("x.group") == F.col("y.group")) & (F.col("x.component") < F.col("y.component")))
-    pairs = pairs.select("group", "component", "other_group", "other_component").union(
+    pairs = pairs.union(
         same_group.select("x.group", "x.component", "y.group", "y.component")
     ).distinct()
-    other = member.select(F.col("group").alias("other_group"), F.col("component").alias("other_component"), F.col("id").alias("b"))
-    expanded = pairs.join(member.select("group", "component", F.col("id").alias("a")), ["group", "component"]).join(
+    one = F.struct("n", F.col("parity").alias("every"), F.col("parity").alias("some"))
+    other = member.select(
+        F.col("group").alias("other_group"), F.col("component").alias("other_component"), F.col("id").alias("b"), one.alias("y")
+    )
+    expanded = pairs.join(member.select("group", "component", F.col("id").alias("a"), one.alias("x")), ["group", "component"]).join(
         other, ["other_group", "other_component"]
     )
+    expanded = expanded.filter(join.may_agree("x", "y"))
     late = join.verified(expanded.select("a", "b").distinct())
     if not late.isEmpty():
         known = components(links.union(late))
@@ -235,6 +273,6 @@ def near_duplicates(
     final = single.join(known, F.col("id") == F.col("node"), "left").select(
         "name", "name2", "n", F.coalesce("component", "id").alias("component")
     )
-    return sets.drop("prefix").join(final, ["name", "name2", "n"], "left").select(
+    return sets.drop("prefix", "parity").join(final, ["name", "name2", "n"], "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")
     )

@@ -11,13 +11,14 @@ from collections import Counter
 from urllib.parse import quote
 from zlib import compress
 
+import numpy as np
 import pytest
 
 from pricetrail.llm.byte_bpe import _encoding, decode, encode, read_ranks
 from pricetrail.llm.components import components
 from pricetrail.llm.exact_dedup import dedupe_exact
 from pricetrail.llm.mixing import mix_sources
-from pricetrail.llm.near_dedup import near_duplicates
+from pricetrail.llm.near_dedup import near_duplicates, parity
 from pricetrail.llm.personal_data import PATTERNS, find_personal_data, find_spans, sanitise
 from pricetrail.llm.quality import judge_quality
 from pricetrail.llm.secrets import find_secrets, hidden
@@ -253,3 +254,13 @@ def test_terms_that_reveal_a_value_are_marked_everywhere(spark):
     for i, text in enumerate(rows):
         want = [m.span() for m in WORD.finditer(text) if m[0] in ("Quell|\\E(x", "desk")]
         assert [(s["start"], s["end"]) for s in found[i][0]] == want
+
+
+def test_signatures_never_differ_more_than_their_sets():
+    rng = np.random.default_rng(3)
+    for size in (0, 1, 40, 3000):
+        for changed in (0, 1, 30):
+            x = rng.integers(0, 1 << 63, size, np.uint64)
+            y = np.concatenate([x[changed:], rng.integers(0, 1 << 63, changed, np.uint64)])
+            differ = sum(int(w).bit_count() for w in (parity(x) ^ parity(y)).view(np.uint64))
+            assert differ <= len(np.setxor1d(x, y))
