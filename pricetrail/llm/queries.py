@@ -16,7 +16,7 @@ from pricetrail.llm.mixing import mix_sources
 from pricetrail.llm.near_dedup import near_duplicates
 from pricetrail.llm.personal_data import find_personal_data
 from pricetrail.llm.quality import judge_quality
-from pricetrail.llm.secrets import find_secrets
+from pricetrail.llm.secrets import KINDS, find_secrets
 from pricetrail.llm.substring_dedup import remove_repeated_passages
 from pricetrail.llm.token_counts import Tokenizer, count_tokens
 from pricetrail.llm.toxicity import learn_toxicity, score_toxicity
@@ -82,10 +82,13 @@ def count_kind(spans: Column, kind: str) -> Column:
 def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where documents hold secrets, plainly or in nested encodings."""
     found = find_secrets(table(spark, tables_dir, "documents"))
-    # In order of start; at equal starts a plain span comes first.
-    spans = F.array_sort(
-        F.concat("plain", "hidden"), lambda a, b: (a["start"] - b["start"]).cast("int")
-    )
+    kinds = F.array(*map(F.lit, KINDS))
+
+    def order(a: Column, b: Column) -> Column:
+        by_kind = F.array_position(kinds, a["kind"]) - F.array_position(kinds, b["kind"])
+        return F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(by_kind).cast("int")
+
+    spans = F.array_sort(F.concat("plain", "hidden"), order)
     return found.select(
         "doc_id",
         *(count_kind(F.col("plain"), k).alias(f"n_{k}") for k in ("assign", "access", "hex")),

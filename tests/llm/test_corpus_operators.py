@@ -264,3 +264,13 @@ def test_signatures_never_differ_more_than_their_sets():
             y = np.concatenate([x[changed:], rng.integers(0, 1 << 63, changed, np.uint64)])
             differ = sum(int(w).bit_count() for w in (parity(x) ^ parity(y)).view(np.uint64))
             assert differ <= len(np.setxor1d(x, y))
+
+
+def test_listed_secrets_are_in_order_of_start_and_kind(spark, tmp_path):
+    from pricetrail.llm.queries import secret_spans
+
+    # Invented credentials, written in one piece of base64 so that all their spans start together.
+    code = b64encode(b"AKIA" + b"Q" * 20 + b" password=hunter22x " + b"0a" * 14).decode()
+    spark.createDataFrame([(1, f"see {code}")], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    spans = secret_spans(spark, str(tmp_path)).first()["spans"].split(",")
+    assert [s.split(":")[0] for s in spans] == ["assign", "access", "hex"]
