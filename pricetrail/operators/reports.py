@@ -143,7 +143,7 @@ def top_price_changes(history: DataFrame, current: DataFrame, k: int = 10) -> Da
     """Items with more than one price, ranked by (max - min) / max, with the current price."""
     ranges = price_ranges(history).where(F.col("distinct_prices") > 1)
     lo, hi = C.money_cents("min_price"), C.money_cents("max_price")
-    spread = C.round_tenths_half_up((hi - lo) * F.lit(1000), hi)
+    spread = C.round_tenths_half_up((hi - lo).cast("decimal(20,0)") * 1000, hi)
     cur = current.select("item_id", "title", "category_name", F.col("price").alias("current_price"))
     joined = ranges.join(cur, "item_id", "inner")
     return (
@@ -351,7 +351,7 @@ def price_drop_alerts(history: DataFrame, current: DataFrame) -> DataFrame:
     )
     j = cur.join(lows, "item_id").where(F.col("current_price") < F.col("previous_low"))
     lo, cur_c = C.money_cents("previous_low"), C.money_cents("current_price")
-    drop = C.round_tenths_half_up((lo - cur_c) * F.lit(1000), lo)
+    drop = C.round_tenths_half_up((lo - cur_c).cast("decimal(20,0)") * 1000, lo)
     return j.select(
         "item_id", "title", "category_name", "current_price", "previous_low",
         drop.alias("drop_pct"), "last_seen_at",

@@ -80,3 +80,17 @@ def test_missing_fields_are_compared_with_the_day_before(spark):
         ("feed", 4, "card"): (1, 0, 0.0, 0.5), ("feed", 4, "title"): (1, 1, 1.0, 0.5),
     }
     assert len(found) == 3 + 2 * len(CARD_FIELDS)
+
+
+def test_percentages_of_huge_prices(spark):
+    from pricetrail.operators import reports
+
+    rows = [("MLB1", Decimal(p), f"k{p}", "t", "c", START + dt.timedelta(days=i)) for i, p in enumerate((9_000_000_000_000_000, 4_500_000_000_000_000))]
+    history = spark.createDataFrame(rows, "item_id string, price decimal(18,2), dedupe_key string, title string, category_name string, last_seen_at timestamp")
+    current = history.filter("dedupe_key = 'k4500000000000000'")
+    assert reports.top_price_changes(history, current).first()["spread_pct"] == 50.0
+    assert reports.price_drop_alerts(history, current).first()["drop_pct"] == 50.0
+    claims = current.withColumn("original_price", F.lit(9_000_000_000_000_000).cast("decimal(18,2)"))
+    seen = prices.sightings(history.withColumnRenamed("last_seen_at", "collected_at"))
+    later = claims.withColumn("last_seen_at", F.lit(START + dt.timedelta(days=9)))
+    assert prices.verify_claimed_discounts(later, seen).first()["seen_discount_pct"] == 50.0
