@@ -194,4 +194,5 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3, te
     """The rows of `docs` whose text scores below `threshold`, unchanged."""
     ship_package(docs.sparkSession)
     score = 1 / (1 + F.exp(-(F.lit(model.slope) * F.col("ratio") + F.lit(model.offset))))
-    return log_ratios(docs, model, docs.columns, text_col).filter(score < threshold).drop("ratio")
+    rows = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))  # names of `docs` may clash with ours
+    return log_ratios(rows, model, ["row"], "text").filter(score < threshold).select("row.*")
