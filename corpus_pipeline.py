@@ -1,7 +1,7 @@
 """From raw documents to token ids: filter, deduplicate, mix and encode a corpus.
 
 Each stage takes `(spark, docs, tables_dir)` and returns what is left of `docs`,
-with the same columns; the last returns token ids. `run` writes every stage's
+with the same columns, whatever their names; the last returns token ids. `run` writes every stage's
 result to the shared checkpoint folder before the next one reads it.
 """
 
@@ -29,8 +29,9 @@ def keep_civil(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 def keep_one_of_equal(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of documents with identical texts, keep the one with the largest id."""
     copies = dedupe_exact(docs, locator=file_position()).filter(~F.col("kept")).select(F.col("doc_id").alias("id"), "at")
-    placed = docs.withColumn("at_here", file_position())
-    return placed.join(copies, (F.col("doc_id") == F.col("id")) & (F.col("at_here") == F.col("at")), "left_anti").select(docs.columns)
+    placed = docs.select(F.struct("*").alias("row"), file_position().alias("place"))
+    is_copy = (F.col("row.doc_id") == F.col("id")) & (F.col("place") == F.col("at"))
+    return placed.join(copies, is_copy, "left_anti").select("row.*")
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -42,8 +43,8 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out documents until each source has its share of the words."""
     times = mix_sources(docs, source_weights(docs)).filter("times > 0").select(F.col("doc_id").alias("id"), "times")
-    drawn = docs.join(times, F.col("doc_id") == F.col("id"))
-    return drawn.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("times").cast("int")))).select(docs.columns)
+    drawn = docs.select(F.struct("*").alias("row")).join(times, F.col("row.doc_id") == F.col("id"))
+    return drawn.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("times").cast("int")))).select("row.*")
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
