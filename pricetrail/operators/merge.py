@@ -14,7 +14,7 @@ two always travel together as a struct so ties never depend on partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetrail import schemas
@@ -23,9 +23,6 @@ from pricetrail.operators.common import broadcast_if_small, neg_micros
 from pricetrail.session import BROADCAST_MAX_ROWS
 from pricetrail.sources.history_store import history_columns
 
-# Row bound for broadcasting tables whose rows hold whole offer rows.
-WIDE_BROADCAST_MAX_ROWS = 20_000
-
 
 def merge_order(batches: DataFrame | None = None) -> F.Column:
     """Position in merge order: merge time, then execution_id, then `batch_kind` where `batches` has it."""
@@ -217,74 +214,89 @@ def merge_recent_window(history: DataFrame, batches: DataFrame, window_days: int
     row in the window is inserted again, and older rows stay as they are.
 
     Cut-offs grow with merge order, so a row that falls out of one batch's window
-    is out of every later one. Per key, a fold over its batches (bounded by the
-    number of batches, never by rows) decides which batches insert. History rows
-    dated before the earliest cut-off are never joined; they pass through, and on
-    a history written by `write_history` the filter prunes their partitions.
+    is out of every later one. Per key, a fold over the times and dates of its
+    batches decides which of them insert; offer rows are joined back afterwards.
+    History rows dated before the earliest cut-off are never joined; they pass
+    through, and on a history written by `write_history` the filter prunes their
+    partitions.
     """
-    b = batches.withColumn("_cut", F.date_sub(utc_date("merge_at"), window_days)).withColumn(
-        "_d", utc_date("collected_at")
-    )
-    min_cut = b.agg(F.min("_cut")).first()[0]
+    offers = batches.withColumnRenamed("promotion_type", "_badge")
+    seen = batches.select(
+        "dedupe_key",
+        "merge_at",
+        "execution_id",
+        F.date_sub(utc_date("merge_at"), window_days).alias("cut"),
+        utc_date("collected_at").alias("day"),
+        "promotion_type",
+    ).checkpoint()
+    min_cut = seen.agg(F.min("cut")).first()[0]
     if min_cut is None:
         return history_columns(history)
     recent = history.where(F.col("collected_date") >= F.lit(min_cut))
     older = history.where(~(F.col("collected_date") >= F.lit(min_cut)) | F.col("collected_date").isNull())
 
-    entry = F.struct(
-        F.col("merge_at"),
-        F.col("execution_id").alias("_eid"),
-        F.col("_cut"),
-        F.col("_d"),
-        F.struct(*[F.col(c) for c in schemas.OFFER_COLUMNS]).alias("row"),
+    keys = broadcast_if_small(seen.select("dedupe_key").distinct())
+    known = recent.select("dedupe_key", F.col("collected_date").alias("day")).join(keys, "dedupe_key", "left_semi").distinct()
+    known = known.checkpoint()
+    inserts = _windowed_inserts(seen, known).checkpoint()
+    last = _last_match(seen, known.union(inserts.select("dedupe_key", "day")).distinct()).checkpoint()
+
+    new = inserts.join(broadcast_if_small(last), ["dedupe_key", "day"], "left").drop("day")
+    rows = offers.join(broadcast_if_small(new), ["dedupe_key", "merge_at", "execution_id"])
+    # A late batch may insert a row that is already too old for itself; only later batches refresh it.
+    later = F.coalesce(F.struct("_last.merge_at", "_last.execution_id") > merge_order(), F.lit(False))
+    inserted = (
+        rows.withColumn("promotion_type", F.when(later, F.col("_last.promotion_type")).otherwise(F.col("_badge")))
+        .withColumn("inserted_at", F.col("merge_at"))
+        .withColumn("last_seen_at", F.when(later, F.col("_last.merge_at")).otherwise(F.col("merge_at")))
+        .withColumn("collected_date", utc_date("collected_at"))
     )
-    per_key = b.groupBy("dedupe_key").agg(F.array_sort(F.collect_list(entry)).alias("_batches"))
-    newest = recent.groupBy("dedupe_key").agg(F.max("collected_date").alias("_hmax"))
-    keyed = per_key.join(newest, "dedupe_key", "left")
-
-    floor_date = F.lit("0001-01-01").cast("date")
-    init = F.struct(
-        F.coalesce(F.col("_hmax"), floor_date).alias("m"),
-        F.array().cast(per_key.schema["_batches"].dataType).alias("ins"),
+    hits = last.withColumnRenamed("day", "collected_date")
+    refreshed = _refreshed(
+        recent.join(broadcast_if_small(hits), ["dedupe_key", "collected_date"], "left"),
+        F.col("_last.merge_at"),
+        F.col("_last.promotion_type"),
+        F.col("_last").isNotNull(),
     )
+    return history_columns(older).unionByName(refreshed).unionByName(history_columns(inserted))
 
-    def step(acc, x):
-        inserts = acc["m"] < x["_cut"]
-        return F.struct(
-            F.when(inserts, F.greatest(acc["m"], x["_d"])).otherwise(acc["m"]).alias("m"),
-            F.when(inserts, F.concat(acc["ins"], F.array(x))).otherwise(acc["ins"]).alias("ins"),
-        )
 
-    folded = keyed.select(
-        "dedupe_key", "_batches", F.aggregate("_batches", init, step)["ins"].alias("_ins")
+def _windowed_inserts(seen: DataFrame, known: DataFrame) -> DataFrame:
+    """The batches that find no row of a key on or after their `cut`, with the `day` of the row that they add.
+
+    `known` holds the days of each key's rows before the merge.
+    """
+    entry = F.struct("merge_at", "execution_id", "cut", "day")
+    per_key = seen.groupBy("dedupe_key").agg(F.array_sort(F.collect_list(entry)).alias("batches"))
+    newest = known.groupBy("dedupe_key").agg(F.max("day").alias("newest"))
+    start = F.struct(
+        F.coalesce("newest", F.lit("0001-01-01").cast("date")).alias("newest"),
+        F.array().cast(per_key.schema["batches"].dataType).alias("inserts"),
     )
-    ins = folded.select("_batches", F.explode("_ins").alias("x"))
 
-    def later_matching(arr, x):
-        return F.filter(
-            arr,
-            lambda y: (F.struct(y["merge_at"], y["_eid"]) > F.struct(x["merge_at"], x["_eid"]))
-            & (y["_cut"] <= x["_d"]),
-        )
+    def step(state, batch):
+        return F.when(
+            state["newest"] < batch["cut"],
+            F.struct(
+                F.greatest(state["newest"], batch["day"]).alias("newest"),
+                F.concat(state["inserts"], F.array(batch)).alias("inserts"),
+            ),
+        ).otherwise(state)
+
+    found = per_key.join(newest, "dedupe_key", "left").select(
+        "dedupe_key", F.explode(F.aggregate("batches", start, step)["inserts"]).alias("batch")
+    )
+    return found.select("dedupe_key", "batch.merge_at", "batch.execution_id", "batch.day")
 
-    lm = later_matching(F.col("_batches"), F.col("x"))
-    last = F.when(F.size(lm) > 0, F.element_at(lm, -1))
-    inserted = ins.select(
-        *[F.col(f"x.row.{c}").alias(c) for c in schemas.OFFER_COLUMNS if c != "promotion_type"],
-        F.when(last.isNotNull(), last["row"]["promotion_type"])
-        .otherwise(F.col("x.row.promotion_type"))
-        .alias("promotion_type"),
-        F.col("x.merge_at").alias("inserted_at"),
-        F.coalesce(last["merge_at"], F.col("x.merge_at")).alias("last_seen_at"),
-    ).withColumn("collected_date", utc_date("collected_at"))
 
-    arrs = per_key.select("dedupe_key", "_batches")
-    # Each row carries the key's batch rows, so the broadcast bound is far below the default.
-    r = recent.join(broadcast_if_small(arrs, WIDE_BROADCAST_MAX_ROWS), "dedupe_key", "left")
-    hits = F.filter(F.col("_batches"), lambda y: y["_cut"] <= F.col("collected_date"))
-    hit = F.when(F.size(hits) > 0, F.element_at(hits, -1))
-    refreshed = _refreshed(r, hit["merge_at"], hit["row"]["promotion_type"], hit.isNotNull())
-    return history_columns(older).unionByName(refreshed).unionByName(history_columns(inserted))
+def _last_match(seen: DataFrame, days: DataFrame) -> DataFrame:
+    """For each key and day, the `_last` batch in merge order whose window reaches back to that day."""
+    batch = F.struct("merge_at", "execution_id", "promotion_type")
+    by_cut = seen.groupBy("dedupe_key", F.col("cut").alias("day")).agg(F.max(batch).alias("_batch"))
+    both = by_cut.withColumn("_asked", F.lit(False)).unionByName(days.withColumn("_asked", F.lit(True)), allowMissingColumns=True)
+    so_far = Window.partitionBy("dedupe_key").orderBy("day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    found = both.withColumn("_last", F.max("_batch").over(so_far))
+    return found.where(F.col("_asked") & F.col("_last").isNotNull()).select("dedupe_key", "day", "_last")
 
 
 def compact_history(history: DataFrame) -> DataFrame:
