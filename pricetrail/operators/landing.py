@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetrail import schemas
+from pricetrail.functions.columns import utc_date
 from pricetrail.operators.common import broadcast_if_small
 
 # A plain decimal number: optional sign, digits, optional fraction.
@@ -114,9 +115,15 @@ def batch_merge_times(accepted: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def merge_positions(times: DataFrame) -> DataFrame:
-    """1-based position of each batch in merge order (one row per batch, so a small window)."""
-    w = Window.orderBy("merge_at", "execution_id")
-    return times.withColumn("merge_order", F.row_number().over(w).cast("int"))
+    """1-based position of each batch in merge order.
+
+    Batches are numbered within their day, after the counts of all earlier days.
+    """
+    dated = times.withColumn("_day", utc_date("merge_at"))
+    by_day = dated.groupBy("_day").agg(F.count("*").alias("_n"))  # one row a day
+    earlier = by_day.select("_day", (F.sum("_n").over(Window.orderBy("_day")) - F.col("_n")).alias("_earlier"))
+    in_day = F.row_number().over(Window.partitionBy("_day").orderBy("merge_at", "execution_id"))
+    return dated.join(F.broadcast(earlier), "_day").select(*times.columns, (F.col("_earlier") + in_day).cast("int").alias("merge_order"))
 
 
 def landing_quality_report(staged_text: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pricetrail.operators import approx as A
 from pricetrail.operators import cards as K
 from pricetrail.operators import landing as L
 from pricetrail.operators import merge as M
-from pricetrail.operators import monitoring, price_courses
+from pricetrail.operators import monitoring, price_courses, price_outlook
 from pricetrail.operators import reports as P
 from pricetrail.operators import prices
 from pricetrail.operators import runs as R
@@ -468,6 +468,18 @@ def link_listings_to_catalogue(spark: SparkSession, tables_dir: str) -> DataFram
     return prices.link_listings_to_catalogue(P.current_promotions(_history(spark, tables_dir), ["title", "price"]))
 
 
+def seller_price_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each current offer's price stands against other sellers of the same product."""
+    columns = ["title", "category_name", "seller", "price"]
+    return prices.seller_price_rank(P.current_promotions(_history(spark, tables_dir), columns))
+
+
+def price_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long prices last before they change, per feed category."""
+    current = P.current_promotions(_history(spark, tables_dir), ["category_name"])
+    return price_outlook.price_survival(price_timeline(spark, tables_dir), current)
+
+
 def monitor_card_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often card fields are missing per day and feed, to notice a changed page layout."""
     c = _collection(_tables(spark, tables_dir), materialize=False)
