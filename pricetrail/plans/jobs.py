@@ -9,6 +9,8 @@ they wrote read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -480,6 +482,15 @@ def price_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
     return price_outlook.price_survival(price_timeline(spark, tables_dir), current)
 
 
+def forecast_price_drops(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """How likely each item is to get cheaper within a week of `as_of`, by default a week before the last capture."""
+    t = _tables(spark, tables_dir)
+    if as_of is None:
+        week = F.expr("INTERVAL 7 DAYS")
+        as_of = t.captures().agg(F.max("collected_at") - week).first()[0] or dt.datetime(1970, 1, 1)  # no captures, no items
+    return price_outlook.forecast_price_drops(write_table(spark, _sightings(t), "sightings"), as_of)
+
+
 def monitor_card_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often card fields are missing per day and feed, to notice a changed page layout."""
     c = _collection(_tables(spark, tables_dir), materialize=False)

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from pricetrail.operators.landing import merge_positions
-from pricetrail.operators.price_outlook import price_survival
+from pricetrail.operators.price_outlook import forecast_price_drops, price_survival
 from pricetrail.operators.prices import seller_price_rank
 
 START = dt.datetime(2026, 3, 1)
@@ -62,3 +62,31 @@ def test_batches_are_numbered_in_merge_order(spark):
     got = merge_positions(spark.createDataFrame(rows, "execution_id string, merge_at timestamp")).collect()
     order = sorted((at, run) for run, at in rows)
     assert {r["execution_id"]: r["merge_order"] for r in got} == {run: i for i, (_, run) in enumerate(order, 1)}
+
+
+def test_forecast_learns_only_from_the_past(spark):
+    """Items go up for ten days and down for four; one never changes."""
+    now, rows = START + dt.timedelta(days=45), [("steady", Decimal(50), START + dt.timedelta(days=i)) for i in range(55)]
+    rng = random.Random(6)
+    for i in range(120):
+        shift = rng.randrange(14)
+        for day in range(55):
+            price = Decimal(80 if (day + shift) % 14 < 4 else 100 + i)
+            rows.append((f"i{i}", price, START + dt.timedelta(days=day, hours=rng.randrange(24))))
+    rows.append(("new", Decimal(5), now + dt.timedelta(hours=1)))
+    schema = "item_id string, price decimal(18,2), collected_at timestamp"
+
+    def forecast(sightings):
+        return {r[0]: (r[1], r[2]) for r in forecast_price_drops(spark.createDataFrame(sightings, schema), now).collect()}
+
+    got = forecast(rows)
+    assert got == forecast([r for r in rows if r[2] <= now])
+    assert got.keys() == {r[0] for r in rows} - {"new"}
+    outcome = {}
+    for item, (price, chance) in got.items():
+        assert 0 <= chance <= 1
+        outcome[item] = min(p for i, p, at in rows if i == item and now < at <= now + dt.timedelta(days=7)) < price
+    share = sum(outcome.values()) / len(outcome)
+    error = sum((got[i][1] - y) ** 2 for i, y in outcome.items()) / len(outcome)
+    assert error < 0.7 * share * (1 - share)
+    assert forecast_price_drops(spark.createDataFrame([], schema), now).count() == 0
