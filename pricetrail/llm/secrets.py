@@ -37,14 +37,16 @@ PACKED = re.compile(
         + [re.escape(bytes([a, b])) for a in range(0x08, 0x80, 0x10) for b in range(256) if (a * 256 + b) % 31 == 0 and not b & 0x20]
     )
 )
-#: One compressed run may unfold to this many bytes; what is longer is also reported itself, as kind `packed`.
-UNPACK_BYTES = 1 << 24
+#: Unfolded data is scanned to its end, in parts of about this many bytes.
+PART_BYTES = 1 << 24
+#: What the end of one part and the start of the next share, so that encodings up to this long are whole in one of them.
+SHARED_BYTES = 1 << 20
 #: Compressed data is read in pieces of this many bytes: damage costs only what follows it.
 PIECE_BYTES = 256
 
 Span = tuple[int, int, str]
-#: A decoded text (None for data that unfolds beyond the limit), and where a part of it stands in the text it comes from.
-Layer = tuple[str | None, Callable[[int, int], tuple[int, int]]]
+#: A decoded text, and where a part of it stands in the text it comes from.
+Layer = tuple[str, Callable[[int, int], tuple[int, int]]]
 
 
 def scan(text: str) -> list[Span]:
@@ -100,32 +102,39 @@ def _base64(m: re.Match) -> Iterator[Layer]:
         yield binascii.a2b_base64(run + "=" * (-len(run) % 4)).decode("latin-1"), place
 
 
-def _unpack(data: bytes, at: int) -> tuple[bytes, int]:
-    """Unfold the gzip or zlib data from `at` on, as far as it is sound, and say where it ends."""
+def _unpack(data: bytes, at: int) -> Iterator[tuple[bytes, int]]:
+    """Unfold the gzip or zlib data from `at` on, as far as it is sound, in parts with the place reached."""
     opened, out = zlib.decompressobj(47), bytearray()
     try:
-        while at < len(data) and not opened.eof and len(out) <= UNPACK_BYTES:
+        while at < len(data) and not opened.eof:
             piece = data[at : at + PIECE_BYTES]
-            out += opened.decompress(piece, UNPACK_BYTES + 1 - len(out))
+            out += opened.decompress(piece)
             at += len(piece) - len(opened.unused_data)
+            if len(out) > PART_BYTES:
+                yield bytes(out), at
+                del out[:-SHARED_BYTES]
     except zlib.error:
         pass
-    return bytes(out), at
+    yield bytes(out), at
 
 
 def _packed(text: str) -> Iterator[Layer]:
     """What the compressed data in a decoded text says, wherever it starts."""
     data, at = text.encode("latin-1", "replace"), 0
     while m := PACKED.search(data, at):
-        out, end = _unpack(data, m.start())
         at = m.start() + 1
+        parts = _unpack(data, m.start())
+        first, end = next(parts)
+        if len(first) > PART_BYTES:  # more may follow, and a secret's place is all of the data
+            for _, end in _unpack(data, m.start()):
+                pass
 
         def place(a: int, b: int, span: tuple[int, int] = (m.start(), end)) -> tuple[int, int]:
             return span
 
-        yield out.decode("latin-1"), place
-        if len(out) > UNPACK_BYTES:
-            yield None, place
+        yield first.decode("latin-1"), place
+        for out, _ in parts:
+            yield out.decode("latin-1"), place
 
 
 def layers(text: str, decoded: bool) -> Iterator[Layer]:
@@ -141,16 +150,21 @@ def layers(text: str, decoded: bool) -> Iterator[Layer]:
 def hidden(text: str) -> list[Span]:
     """Secrets inside encoded parts, at any depth, as spans of `text` that hold them.
 
-    A worklist holds each decoded layer with the steps that lead back to `text`.
-    Every layer is scanned and its own encoded parts join the list, readable or not,
+    A worklist holds what is still to be decoded of each open layer, with the steps that lead
+    back to `text`. Every layer is scanned and its own encoded parts join the list, readable or not,
     until no new layer appears; a layer seen before in the same place is not opened
     again, so encodings that lead back to themselves end. Bytes are read as Latin-1:
     secrets are ASCII, so no other byte can hide or damage one.
     """
     found, seen = set(), set()
-    work = [(said, (place, None)) for said, place in layers(text, False)]
+    work = [(layers(text, False), None)]
     while work:
-        said, trail = work.pop()
+        inner, outer = work[-1]
+        said, place = next(inner, (None, None))
+        if said is None:
+            work.pop()
+            continue
+        trail = (place, outer)
 
         def locate(a: int, b: int, trail=trail) -> tuple[int, int]:
             while trail:
@@ -158,8 +172,6 @@ def hidden(text: str) -> list[Span]:
                 a, b = place(a, b)
             return a, b
 
-        if said is None:
-            found.add((*locate(0, 0), "packed"))
         if not said:
             continue
         mark = (*locate(0, len(said)), blake2b(said.encode(errors="surrogatepass"), digest_size=16).digest())
@@ -167,7 +179,7 @@ def hidden(text: str) -> list[Span]:
             continue
         seen.add(mark)
         found.update((*locate(start, end), kind) for start, end, kind in scan(said))
-        work.extend((deeper, (place, trail)) for deeper, place in layers(said, True))
+        work.append((layers(said, True), trail))
     return sorted(found)
 
 

@@ -21,7 +21,7 @@ from pricetrail.llm.mixing import mix_sources
 from pricetrail.llm.near_dedup import near_duplicates, parity
 from pricetrail.llm.personal_data import PATTERNS, find_personal_data, find_spans, sanitise
 from pricetrail.llm.quality import judge_quality
-from pricetrail.llm.secrets import find_secrets, hidden
+from pricetrail.llm.secrets import PART_BYTES, find_secrets, hidden
 from pricetrail.llm.substring_dedup import remove_repeated_passages
 from pricetrail.llm.toxicity import learn_toxicity, score_toxicity
 from pricetrail.llm.url_rules import apply_url_rules
@@ -200,6 +200,13 @@ def test_unreadable_bytes_hide_no_secret():
         assert hidden(packed) == [(0, len(packed), "assign")]
 
 
+def test_secrets_far_into_compressed_data():
+    secret = b"password=hunter22x"  # made up for the test
+    for before in (PART_BYTES - 9, PART_BYTES + 5, 3 * PART_BYTES):
+        packed = b64encode(compress(b" " * before + b64encode(secret) + b" " * 99)).decode()
+        assert hidden(f"é {packed}") == [(2, 2 + len(packed), "assign")]
+
+
 def test_secrets_in_wrapped_or_prefixed_code():
     secret = "password=hunter22x"  # made up for the test
     code = b64encode(secret.encode()).decode()
