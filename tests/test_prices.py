@@ -63,6 +63,29 @@ def test_claims_are_judged_by_what_was_seen_before(spark):
     assert got["MLB8"]["seen_discount_pct"] is None and got["MLB-200000"]["seen_discount_pct"] == 1000 / 110
 
 
+def made_up_titles(n, vocabulary, lengths):
+    rng = random.Random(9)
+    return {tuple(sorted(rng.sample([f"w{i:02}" for i in range(vocabulary)], rng.choice(lengths)))) for _ in range(n)}
+
+
+def test_similar_titles_are_all_found(spark):
+    titles = made_up_titles(300, 12, range(1, 12))
+    for long in made_up_titles(12, 60, (9, 10, 14, 19, 24, 28, 30, 37, 38, 45)):
+        titles |= {long, *(tuple(sorted({*long[k:], *(f"x{i}" for i in range(j))})) for k, j in ((1, 1), (2, 0), (3, 2), (5, 0), (7, 1)))}
+    titles.discard(())
+    got = prices.similar_titles(spark.createDataFrame([(list(t),) for t in titles], "words array<string>")).collect()
+    want = {(a, b) for a in titles for b in titles if 5 * len({*a} & {*b}) >= 4 * len({*a} | {*b})}
+    assert len(want) > 2 * len(titles)
+    assert sorted((tuple(r["asked"]), tuple(r["words"])) for r in got) == sorted(want)
+
+
+def test_titles_of_the_same_few_words_seldom_meet_in_vain(spark):
+    titles = made_up_titles(3000, 20, range(4, 8))
+    keys = prices.title_keys(spark.createDataFrame([(list(t),) for t in titles], "words array<string>"))
+    meetings = keys.groupBy("key").agg((F.count_if("longer") * F.count_if(~F.col("longer"))).alias("n")).agg(F.sum("n")).first()[0]
+    assert meetings < 10 * len(titles)
+
+
 def test_missing_fields_are_compared_with_the_day_before(spark):
     pages = spark.createDataFrame(
         [(1, "feed", START), (2, "feed", START), (3, "feed", START + dt.timedelta(days=3)), (4, "other", START)],
