@@ -1,12 +1,14 @@
 """The card splitter agrees with a reference built on the standard library HTML parser."""
 
 import duckdb
+import pyarrow as pa
 import pytest
 
 import reference_tree
 from conftest import tables_dir
 from pricetrail.functions import html_cards
 from pricetrail.functions.html_cards import page_cards
+from pricetrail.operators import cards as card_steps
 from pricetrail.schemas import CARD_FIELDS
 
 
@@ -96,3 +98,23 @@ def test_a_card_that_fails_leaves_the_others(monkeypatch):
     monkeypatch.setattr(html_cards, "card_fields", fail_on_second)
     cards = page_cards("".join(f'<div class="poly-card">{word}</div>' for word in ("um", "dois", "tres")))
     assert [position for position, _ in cards] == [0, 2]
+
+
+def test_memory_for_parsing_does_not_grow_with_the_batch(monkeypatch):
+    monkeypatch.setattr(html_cards, "PARSED_AT_ONCE", 200)
+    page = '<div class="poly-card">um</div>'
+    html = [page, None, page * 20, *[page] * 30, ""]
+    batch = pa.RecordBatch.from_pydict({"capture_id": list(range(len(html))), "html": pa.array(html, pa.string())})
+    parts = list(html_cards.split_pages(iter([batch])))
+    rows = [r for part in parts for r in part.to_pylist()]
+    assert max(len({r["capture_id"] for r in part.to_pylist()}) for part in parts) <= 7
+    assert [r["capture_id"] for r in rows if r["card_pos"] is None] == list(range(len(html)))
+    assert sum(r["card_pos"] is not None for r in rows) == 51
+
+
+def test_many_pages_in_one_split_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(card_steps, "PAGES_PER_TASK", 10)
+    pages = spark.range(5000).withColumnRenamed("id", "capture_id")
+    cores = spark.sparkContext.defaultParallelism
+    assert card_steps.spread_for_parsing(pages, cores).rdd.getNumPartitions() == max(501, 4 * cores)
+    assert card_steps.spread_for_parsing(pages, 501) is pages
