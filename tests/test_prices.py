@@ -86,6 +86,24 @@ def test_titles_of_the_same_few_words_seldom_meet_in_vain(spark):
     assert meetings < 10 * len(titles)
 
 
+def test_short_titles_meet_only_if_similar(spark):
+    titles = made_up_titles(1500, 14, range(6, 10))
+    keys = prices.title_keys(spark.createDataFrame([(list(t),) for t in titles], "words array<string>"))
+    sides = keys.filter(~F.col("longer")).select("key", F.col("words").alias("asked")).join(keys.filter("longer").select("key", "words"), "key")
+    assert sides.count() > len(titles)
+    assert sides.filter((prices.similarity() < 0.8)).isEmpty()
+
+
+def test_listings_take_the_nearest_then_cheapest_catalogue_item(spark):
+    rows = [
+        ("MLB-1", 9, "Red Kettle 220V steel large"), ("MLB-2", 8, "red kettle 220v steel"), ("MLB-3", 7, "blue lamp"), ("MLB-4", 7, " "),
+        ("MLB1", 6, "kettle RED steel 220V"), ("MLB2", 5, "kettle steel 220V red red"), ("MLB3", 1, "red kettle 220v steel small"), ("X1", 1, "blue lamp"),
+    ]
+    current = spark.createDataFrame([(i, Decimal(p), t) for i, p, t in rows], "item_id string, price decimal(18,2), title string")
+    got = sorted(tuple(r)[:3] for r in prices.link_listings_to_catalogue(current).collect())
+    assert got == [("MLB-1", "MLB2", 0.8), ("MLB-2", "MLB2", 1.0)]
+
+
 def test_missing_fields_are_compared_with_the_day_before(spark):
     pages = spark.createDataFrame(
         [(1, "feed", START), (2, "feed", START), (3, "feed", START + dt.timedelta(days=3)), (4, "other", START)],
