@@ -1,5 +1,7 @@
 """The card splitter agrees with a reference built on the standard library HTML parser."""
 
+import gc
+
 import duckdb
 import pyarrow as pa
 import pytest
@@ -100,6 +102,17 @@ def test_a_card_that_fails_leaves_the_others(monkeypatch):
     assert [position for position, _ in cards] == [0, 2]
 
 
+def test_a_parsed_page_leaves_nothing_to_the_cycle_collector():
+    page = '<ul><li><div class="poly-card"><a class="poly-component__title" href="/p/MLB8">t</a></div></ul>' * 50
+    gc.collect()
+    gc.disable()
+    try:
+        assert len(page_cards(page)) == 50
+        assert gc.collect() == 0
+    finally:
+        gc.enable()
+
+
 def test_memory_for_parsing_does_not_grow_with_the_batch(monkeypatch):
     monkeypatch.setattr(html_cards, "PARSED_AT_ONCE", 200)
     page = '<div class="poly-card">um</div>'
