@@ -13,12 +13,13 @@ from zlib import compress
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pricetrail.llm.byte_bpe import _encoding, decode, encode, read_ranks
 from pricetrail.llm.components import components
 from pricetrail.llm.exact_dedup import dedupe_exact
 from pricetrail.llm.mixing import mix_sources
-from pricetrail.llm.near_dedup import near_duplicates, parity
+from pricetrail.llm.near_dedup import PARITY_WORDS, PrefixJoin, near_duplicates, parity
 from pricetrail.llm.personal_data import PATTERNS, find_personal_data, find_spans, sanitise
 from pricetrail.llm.quality import judge_quality
 from pricetrail.llm.queries import page_verdicts
@@ -99,6 +100,21 @@ def test_near_copies_match_all_pairs(docs, none):
     assert near_duplicates(none).count() == 0
 
 
+def test_only_sets_that_may_be_similar_are_paired(spark):
+    rng = np.random.default_rng(3)
+    sets = {i: rng.integers(0, 1 << 63, 200, np.uint64) for i in range(1, 30)}
+    sets[40] = np.append(sets[1][:-2], rng.integers(0, 1 << 63, 2, np.uint64))
+    rows = [(7, 200, i, 40 if i == 40 else 1, parity(s).tolist()) for i, s in sets.items()]
+    member = spark.createDataFrame(rows, "group long, n long, id long, component long, parity array<long>")
+    every, some = (F.array(*(f(F.col("parity")[i]) for i in range(PARITY_WORDS))) for f in (F.bit_and, F.bit_or))
+    cells = member.groupBy("group", "n", "component").agg(every.alias("every"), some.alias("some"))
+    columns = "group long, component long, other_group long, other_component long"
+    join = PrefixJoin(member.withColumn("text", F.lit("")), 3, 90, "id", "text")
+    for pair, expected in (((7, 1, 7, 40), (1, 40)), ((7, 40, 7, 1), (40, 1))):
+        found = join.sets_of(spark.createDataFrame([pair], columns), member, cells)
+        assert [tuple(r) for r in found.collect()] == [expected]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 99), (99, 90)], "a long, b long")
     assert {tuple(r) for r in components(links).collect()} == {(i, 0) for i in range(1, 41)} | {(99, 90)}
