@@ -6,6 +6,7 @@ names clash with those that the operators use.
 
 import random
 import re
+import tracemalloc
 from base64 import b64encode, encodebytes
 from collections import Counter
 from urllib.parse import quote
@@ -15,7 +16,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pricetrail.llm.byte_bpe import _encoding, decode, encode, read_ranks
+from pricetrail.llm.byte_bpe import Block, _encoding, decode, encode, read_ranks
 from pricetrail.llm.components import components
 from pricetrail.llm.exact_dedup import dedupe_exact
 from pricetrail.llm.mixing import mix_sources
@@ -148,6 +149,20 @@ def test_ids_equal_the_reference_encoder_and_decode_back(stored, none):
     assert encode(none, ranks).count() == 0
 
 
+def test_a_block_of_texts_takes_a_few_times_the_memory_of_its_text():
+    text = " ".join(f"word{i % 5000} é{i % 7}" for i in range(500_000)).encode()
+    at = np.array([0, *(i + 1 for i in range(len(text) - 1) if i % 4000 == 0 and text[i : i + 1] == b" "), len(text)])
+    tracemalloc.start()
+    try:
+        block = Block(np.frombuffer(text, np.uint8), at)
+        held, most = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    words = list(block.words())
+    assert b"".join(words[i] for i in block.numbers) == text
+    assert held < 4 * len(text) and most < 12 * len(text)
+
+
 def test_repeated_passages_match_brute_force(docs, none):
     words = [WORD.findall(t or "") for t in texts()]
     seen = Counter(tuple(w[i : i + 35]) for w in words for i in range(len(w) - 34))
