@@ -25,7 +25,7 @@ from pricetrail.llm.personal_data import PATTERNS, find_personal_data, find_span
 from pricetrail.llm.quality import judge_quality
 from pricetrail.llm.queries import page_verdicts
 from pricetrail.llm.secrets import PART_BYTES, find_secrets, hidden
-from pricetrail.llm.substring_dedup import remove_repeated_passages
+from pricetrail.llm.substring_dedup import FILTER_BITS, _in_filter, _places, remove_repeated_passages
 from pricetrail.llm.toxicity import learn_toxicity, score_toxicity
 from pricetrail.llm.url_rules import apply_url_rules
 
@@ -322,3 +322,15 @@ def test_listed_secrets_are_in_order_of_start_and_kind(spark, tmp_path):
     spark.createDataFrame([(1, f"see {code}")], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
     spans = secret_spans(spark, str(tmp_path)).first()["spans"].split(",")
     assert [s.split(":")[0] for s in spans] == ["assign", "access", "hex"]
+
+
+def test_passage_filters_are_filled_evenly_and_hold_few_others():
+    # An anchor is the least of two dozen names or so.
+    anchors = np.random.default_rng(5).integers(0, 1 << 64, (200_000, 24), np.uint64).min(1)
+    inside, others = anchors[:100_000], anchors[100_000:]
+    eighths = np.bincount(_places(inside)[0] >> (FILTER_BITS - 3), minlength=8)
+    assert eighths.max() < 1.1 * eighths.min()
+    table = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
+    for place in _places(inside):
+        np.bitwise_or.at(table, place >> 3, np.uint8(1) << (place & 7).astype(np.uint8))
+    assert _in_filter(table, inside).all() and not _in_filter(table, others).any()
